@@ -1,0 +1,20 @@
+"""Removing repeated rows.
+
+``distinct_rows`` compares every column (nulls equal).  ``one_per_key`` keeps
+one row per key for tables whose rows with an equal key are known to be exact
+copies; it shuffles on the key columns only.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.dropDuplicates(list(keys))
