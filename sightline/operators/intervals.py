@@ -63,15 +63,16 @@ def peak_concurrency(intervals: DataFrame, key: str, start: str, end: str) -> Da
     """Per ``key``, the largest number of intervals open at one instant and the
     earliest instant it holds.
 
-    Intervals are ``[start, end)``; empty ones never count.  Each interval
-    becomes +1 at start and -1 at end; deltas are summed per (key, instant),
-    which nets a leave and an enter at the same instant.  The open count at
+    Intervals are ``[start, end)``.  Each interval becomes +1 at start and -1
+    at end; deltas are summed per (key, instant), which nets a leave and an
+    enter at the same instant, so an empty interval is never open (a key
+    with only empty intervals peaks at 0, first at its earliest instant).  The open count at
     an instant is the running sum of deltas.  The running sum is computed in
     two levels so a busy key is never ordered in one piece: per-minute totals
     give each minute's opening level (a window over the key's minutes), and a
     window over (key, minute) adds the deltas inside the minute.
     """
-    valid = intervals.filter(F.col(end) > F.col(start))
+    valid = intervals.filter(F.col(end) >= F.col(start))
     deltas = (valid.select(F.col(key), F.col(start).alias("_t"), F.lit(1).alias("_d"))
               .unionByName(valid.select(F.col(key), F.col(end).alias("_t"), F.lit(-1).alias("_d")))
               .groupBy(key, "_t").agg(F.sum("_d").alias("_d"))
