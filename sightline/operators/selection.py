@@ -18,15 +18,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SIGN = F.lit(-(2 ** 63)).cast("bigint")
+_SIGN_BIT = -(2 ** 63)
 _DIGIT_BITS = 16
 _DIGITS = 64 // _DIGIT_BITS
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 
 
+def _sign() -> F.Column:
+    return F.lit(_SIGN_BIT).cast("bigint")
+
+
 def _ordered(value: str) -> F.Column:
     """Bits of a signed bigint rearranged so unsigned order equals signed order."""
-    return F.col(value).bitwiseXOR(_SIGN)
+    return F.col(value).bitwiseXOR(_sign())
 
 
 def kth_largest(values: DataFrame, groups: DataFrame, group_cols: Sequence[str],
@@ -53,7 +57,7 @@ def kth_largest(values: DataFrame, groups: DataFrame, group_cols: Sequence[str],
             *keys,
             (F.col("_r") - (F.col("_cum") - F.col("_n"))).alias("_r"),
             F.shiftleft(F.col("_prefix"), _DIGIT_BITS).bitwiseOR(F.col("_digit")).alias("_prefix"))
-    return state.select(*keys, F.col("_prefix").bitwiseXOR(_SIGN).alias("kth_value"))
+    return state.select(*keys, F.col("_prefix").bitwiseXOR(_sign()).alias("kth_value"))
 
 
 def top_k_sum(values: DataFrame, group_cols: Sequence[str], value: str, k: str) -> DataFrame:

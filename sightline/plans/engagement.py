@@ -19,7 +19,8 @@ from sightline.plans.live import sessions_of
 from sightline.plans.recharge import ORDERS_CTE, current_orders_of
 from sightline.sources.tables import read_table
 
-ZERO = F.lit(0).cast("bigint")
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def _months(first_month: str, last_month: str) -> list[str]:
@@ -57,9 +58,9 @@ def streamer_scorecard_monthly(spark: SparkSession, data_dir: str, first_month:
     return joined.select(
         "streamer_id", "month", "category", "agency_id",
         F.coalesce("_hours", F.lit(0.0)).alias("live_hours"),
-        F.coalesce("_viewers", ZERO).alias("n_viewers"),
-        F.coalesce("_coins", ZERO).alias("coins"),
-        F.coalesce("_net", ZERO).alias("net_follows"))
+        F.coalesce("_viewers", _zero()).alias("n_viewers"),
+        F.coalesce("_coins", _zero()).alias("coins"),
+        F.coalesce("_net", _zero()).alias("net_follows"))
 
 
 STREAMER_SCORECARD_MONTHLY_SQL = "WITH " + TXN_CTE + """,
@@ -147,16 +148,16 @@ def activity_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
         kind = (F.when(F.col("user_id").isNull(), "guest")
                 .when(F.col("_known").isNull(), "unknown").otherwise(F.col("account_type")))
         return j.select(kind.alias("account_type"),
-                        *[(F.col(m) if m in per_user.columns else ZERO).alias(m) for m in metrics],
-                        ZERO.alias("n_accounts"))
+                        *[(F.col(m) if m in per_user.columns else _zero()).alias(m) for m in metrics],
+                        _zero().alias("n_accounts"))
 
     accounts = types.groupBy("account_type").agg(F.count(F.lit(1)).alias("n_accounts")).select(
-        "account_type", *[ZERO.alias(m) for m in metrics], "n_accounts")
+        "account_type", *[_zero().alias(m) for m in metrics], "n_accounts")
     parts = [accounts, typed(watch), typed(gifts), typed(recharges)]
     combined = reduce(DataFrame.unionByName, parts)
     return combined.groupBy("account_type").agg(
         F.sum("n_accounts").cast("bigint").alias("n_accounts"),
-        *[F.coalesce(F.sum(m), ZERO).cast("bigint").alias(m) for m in metrics])
+        *[F.coalesce(F.sum(m), _zero()).cast("bigint").alias(m) for m in metrics])
 
 
 ACTIVITY_BY_ACCOUNT_TYPE_SQL = "WITH " + TXN_CTE + """,

@@ -100,14 +100,16 @@ orders_now AS (
 
 CURRENT_RECHARGE_ORDERS_SQL = "WITH " + ORDERS_CTE + " SELECT * FROM orders_now"
 
-_ZERO_MONEY = F.lit(0).cast("decimal(18,2)")
+def _zero_money() -> Column:
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def _money_sum(c: Column) -> Column:
-    return F.coalesce(F.sum(c), _ZERO_MONEY).cast("decimal(18,2)")
+    return F.coalesce(F.sum(c), _zero_money()).cast("decimal(18,2)")
 
 
-_REFUNDED = F.col("refunded_at").isNotNull()
+def _refunded() -> Column:
+    return F.col("refunded_at").isNotNull()
 
 
 def daily_recharge_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +119,8 @@ def daily_recharge_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("n_payers"),
         F.sum("amount").cast("decimal(18,2)").alias("amount"),
         F.sum("coins").alias("coins"),
-        F.count(F.when(_REFUNDED, 1)).alias("n_refunded"),
-        _money_sum(F.when(_REFUNDED, F.col("amount"))).alias("refunded_amount"))
+        F.count(F.when(_refunded(), 1)).alias("n_refunded"),
+        _money_sum(F.when(_refunded(), F.col("amount"))).alias("refunded_amount"))
 
 
 DAILY_RECHARGE_REVENUE_SQL = "WITH " + ORDERS_CTE + """
@@ -178,7 +180,7 @@ def payer_conversion_by_cohort(spark: SparkSession, data_dir: str, span_start: s
     return sizes.join(early, "cohort_month", "left").select(
         "cohort_month", "n_registered", payers.alias("n_payers_30d"),
         (payers / F.col("n_registered")).alias("conversion"),
-        F.coalesce(F.col("_amount"), _ZERO_MONEY).cast("decimal(18,2)").alias("amount_30d"))
+        F.coalesce(F.col("_amount"), _zero_money()).cast("decimal(18,2)").alias("amount_30d"))
 
 
 PAYER_CONVERSION_BY_COHORT_SQL = "WITH " + ORDERS_CTE + """,
@@ -205,7 +207,7 @@ def arpu_arppu_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     n_active = F.coalesce("_active", zero)
     n_payers = F.coalesce("_payers", zero)
-    revenue = F.coalesce(F.col("_revenue"), _ZERO_MONEY).cast("decimal(18,2)")
+    revenue = F.coalesce(F.col("_revenue"), _zero_money()).cast("decimal(18,2)")
     return active.join(paying, "month", "full").select(
         "month", n_active.alias("n_active"), n_payers.alias("n_payers"), revenue.alias("revenue"),
         F.when(n_active > 0, revenue.cast("double") / n_active).alias("arpu"),
@@ -229,9 +231,9 @@ def refund_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid and refunded orders and money per payment channel."""
     return (_paid(spark, data_dir).groupBy("pay_channel")
             .agg(F.count(F.lit(1)).alias("n_paid"),
-                 F.count(F.when(_REFUNDED, 1)).alias("n_refunded"),
+                 F.count(F.when(_refunded(), 1)).alias("n_refunded"),
                  F.sum("amount").cast("decimal(18,2)").alias("paid_amount"),
-                 _money_sum(F.when(_REFUNDED, F.col("amount"))).alias("refunded_amount"))
+                 _money_sum(F.when(_refunded(), F.col("amount"))).alias("refunded_amount"))
             .select("pay_channel", "n_paid", "n_refunded",
                     (F.col("n_refunded") / F.col("n_paid")).alias("refund_rate"),
                     "paid_amount", "refunded_amount"))
@@ -281,8 +283,8 @@ def user_lifetime_recharge(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _paid(spark, data_dir).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("amount").cast("decimal(18,2)").alias("paid_amount"),
-        _money_sum(F.when(_REFUNDED, F.col("amount"))).alias("refunded_amount"),
-        F.coalesce(F.sum(F.when(~_REFUNDED, F.col("coins"))), F.lit(0)).cast("bigint").alias("coins"),
+        _money_sum(F.when(_refunded(), F.col("amount"))).alias("refunded_amount"),
+        F.coalesce(F.sum(F.when(~_refunded(), F.col("coins"))), F.lit(0)).cast("bigint").alias("coins"),
         F.min("paid_at").alias("first_paid_at"),
         F.max("paid_at").alias("last_paid_at"))
     return out.select("user_id", "n_orders", "paid_amount", "refunded_amount",
@@ -310,7 +312,7 @@ def cohort_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per_user_month = (_paid(spark, data_dir)
                       .groupBy("user_id", month_index("paid_at").alias("_pm"))
-                      .agg(F.sum(F.when(~_REFUNDED, F.col("amount")).otherwise(F.lit(0))).alias("_net")))
+                      .agg(F.sum(F.when(~_refunded(), F.col("amount")).otherwise(F.lit(0))).alias("_net")))
     accounts = read_table(spark, data_dir, "accounts").select(
         "user_id", month_index("registered_at").alias("_rm"), month_of("registered_at").alias("cohort_month"))
     return (per_user_month.join(accounts, "user_id")
@@ -336,7 +338,7 @@ def coin_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose gift spending exceeds the coins they bought (and kept) in the data."""
     from sightline.plans.gifts import transactions_of
 
-    bought = (_paid(spark, data_dir).filter(~_REFUNDED)
+    bought = (_paid(spark, data_dir).filter(~_refunded())
               .groupBy("user_id").agg(F.sum("coins").alias("_bought")))
     spent = (transactions_of(read_table(spark, data_dir, "gift_sends"))
              .groupBy(F.col("sender_id").alias("user_id")).agg(F.sum("coins").alias("_spent")))

@@ -56,3 +56,8 @@ def run_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default parameterized report (gift coins by category and channel)."""
     return run_sql(spark, data_dir, GIFT_CHANNEL_REPORT_SQL,
                    {"since": datetime.datetime(2026, 3, 1)})
+
+
+# The default report with its parameter written in, for engines without
+# named parameters.
+GIFT_CHANNEL_REPORT_ORACLE_SQL = GIFT_CHANNEL_REPORT_SQL.replace(":since", "TIMESTAMP '2026-03-01'")
