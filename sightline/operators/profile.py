@@ -1,9 +1,7 @@
 """Data profiling operators: column profiles, value distributions, key checks.
 
-Column profiles run one narrow aggregation per column and union them.  With
-Parquet each branch reads a single column, so the table is read once in
-total and no branch multiplies rows (a single aggregation with one DISTINCT
-per column would expand every row once per column before shuffling).
+Column profiles compute all counts of all columns in one scan and one
+aggregation, then unpivot the single result row.
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,22 +20,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _unpivot(stats: DataFrame, names: list[str], metrics: list[str]) -> DataFrame:
+    """One-row ``stats`` with columns ``{i}__{metric}`` -> one row per column name."""
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"),
+                 *[F.col(f"{i}__{m}").cast("bigint").alias(m) for m in metrics])
+        for i, name in enumerate(names)]))
+    return stats.select(rows.alias("_r")).select("_r.*")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: n_rows, n_null, n_distinct (non-null, exact comparison)."""
-    frames = []
-    for name in df.columns:
+    """One row per column: n_rows, n_null, n_distinct (non-null, exact comparison).
+
+    One scan computes every count; Spark evaluates the distinct counts of all
+    columns in a single expand-and-aggregate whose first step combines
+    repeated values map-side, then the one-row result is unpivoted.
+    """
+    names = df.columns
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, name in enumerate(names):
         c = F.col(f"`{name}`")
-        frames.append(df.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count(c).alias("n_nonnull"),
-            F.count_distinct(c).alias("n_distinct"),
-        ).select(
-            F.lit(name).alias("column_name"),
-            F.col("n_rows"),
-            (F.col("n_rows") - F.col("n_nonnull")).alias("n_null"),
-            F.col("n_distinct"),
-        ))
-    return _union(frames)
+        aggs += [F.count(c).alias(f"{i}__nonnull"), F.count_distinct(c).alias(f"{i}__n_distinct")]
+    stats = df.agg(*aggs)
+    for i in range(len(names)):
+        stats = (stats.withColumn(f"{i}__n_rows", F.col("_rows"))
+                 .withColumn(f"{i}__n_null", F.col("_rows") - F.col(f"{i}__nonnull")))
+    return _unpivot(stats, names, ["n_rows", "n_null", "n_distinct"])
 
 
 def folded_column_profile(df: DataFrame) -> DataFrame:
@@ -47,28 +55,24 @@ def folded_column_profile(df: DataFrame) -> DataFrame:
     string columns (equal to n_distinct otherwise); n_empty counts string
     values that are empty after trimming.
     """
-    frames = []
-    for field in df.schema.fields:
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    names = []
+    for i, field in enumerate(df.schema.fields):
+        names.append(field.name)
         c = F.col(f"`{field.name}`")
         is_string = isinstance(field.dataType, T.StringType)
-        folded_distinct: Column = F.count_distinct(fold(c)) if is_string else F.count_distinct(c)
-        empty: Column = (F.count(F.when(F.btrim(c, F.lit(EDGE_WHITESPACE)) == "", 1))
-                         if is_string else F.lit(0).cast("bigint"))
-        frames.append(df.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count(c).alias("n_nonnull"),
-            F.count_distinct(c).alias("n_distinct"),
-            folded_distinct.alias("n_distinct_folded"),
-            empty.alias("n_empty"),
-        ).select(
-            F.lit(field.name).alias("column_name"),
-            "n_rows",
-            (F.col("n_rows") - F.col("n_nonnull")).alias("n_null"),
-            "n_distinct",
-            "n_distinct_folded",
-            "n_empty",
-        ))
-    return _union(frames)
+        aggs += [F.count(c).alias(f"{i}__nonnull"), F.count_distinct(c).alias(f"{i}__n_distinct")]
+        if is_string:
+            aggs += [F.count_distinct(fold(c)).alias(f"{i}__n_distinct_folded"),
+                     F.count(F.when(F.btrim(c, F.lit(EDGE_WHITESPACE)) == "", 1)).alias(f"{i}__n_empty")]
+    stats = df.agg(*aggs)
+    for i, field in enumerate(df.schema.fields):
+        stats = (stats.withColumn(f"{i}__n_rows", F.col("_rows"))
+                 .withColumn(f"{i}__n_null", F.col("_rows") - F.col(f"{i}__nonnull")))
+        if not isinstance(field.dataType, T.StringType):
+            stats = (stats.withColumn(f"{i}__n_distinct_folded", F.col(f"{i}__n_distinct"))
+                     .withColumn(f"{i}__n_empty", F.lit(0)))
+    return _unpivot(stats, names, ["n_rows", "n_null", "n_distinct", "n_distinct_folded", "n_empty"])
 
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:
@@ -121,3 +125,21 @@ def orphan_references(child: DataFrame, child_column: str, parent: DataFrame,
         F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_orphans"),
         F.count(F.when(orphan, 1)).alias("n_orphan_values"),
     ).select(F.lit(name).alias("relationship"), "n_refs", "n_orphans", "n_orphan_values")
+
+
+def orphan_reference_counts(references: DataFrame, parents: DataFrame) -> DataFrame:
+    """Orphan counts for many relationships in one pass.
+
+    ``references`` has (relationship, parent, value) for every non-null child
+    reference; ``parents`` has (parent, value) for every parent key.  Child
+    references are first counted per (relationship, value) map-side, then
+    matched to the distinct parent keys with one join on (parent, value).
+    """
+    refs = references.groupBy("relationship", "parent", "value").agg(F.count(F.lit(1)).alias("_n"))
+    keys = parents.distinct().withColumn("_found", F.lit(True))
+    orphan = F.col("_found").isNull()
+    return (refs.join(keys, ["parent", "value"], "left")
+            .groupBy("relationship")
+            .agg(F.sum("_n").cast("bigint").alias("n_refs"),
+                 F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_orphans"),
+                 F.count(F.when(orphan, 1)).alias("n_orphan_values")))
