@@ -60,13 +60,15 @@ FROM watch_logs WHERE action IN ('enter', 'leave')
 
 # --------------------------------------------------------------------------- viewings
 
-def watch_views_of(logs: DataFrame) -> DataFrame:
-    """One row per watch_id pairing its enter and leave events.
+VIEW_FIELDS = ("user_id", "device_id", "streamer_id", "session_id", "platform", "event_at")
 
-    Fields come from the enter row (from the leave row when there is no
-    enter row); session_id falls back to the leave row's when the enter
-    row's is null.  watch_seconds is null unless both events exist and the
-    leave is not before the enter.
+
+def view_state_of(logs: DataFrame) -> DataFrame:
+    """Mergeable per-watch_id state: which events were seen and the fields of each.
+
+    Copies of a (watch_id, action) row are equal, so ``max`` picks the one
+    value per event; merging states of several batches with the same
+    aggregation gives the state of their union (see ``merge_view_states``).
     """
     enter = F.col("action") == "enter"
     leave = F.col("action") == "leave"
@@ -74,25 +76,45 @@ def watch_views_of(logs: DataFrame) -> DataFrame:
     def on(flag: Column, name: str) -> Column:
         return F.max(F.when(flag, F.col(name)))
 
-    fields = ("user_id", "device_id", "streamer_id", "session_id", "platform", "event_at")
-    merged = (logs.filter(F.col("action").isin(*ACTIONS))
-              .groupBy("watch_id")
-              .agg(F.bool_or(enter).alias("_has_enter"), F.bool_or(leave).alias("_has_leave"),
-                   *[on(enter, f).alias(f"_e_{f}") for f in fields],
-                   *[on(leave, f).alias(f"_l_{f}") for f in fields]))
+    return (logs.filter(F.col("action").isin(*ACTIONS))
+            .groupBy("watch_id")
+            .agg(F.bool_or(enter).alias("_has_enter"), F.bool_or(leave).alias("_has_leave"),
+                 *[on(enter, f).alias(f"_e_{f}") for f in VIEW_FIELDS],
+                 *[on(leave, f).alias(f"_l_{f}") for f in VIEW_FIELDS]))
+
+
+def merge_view_states(states: DataFrame) -> DataFrame:
+    """Merge view states of several batches into one row per watch_id."""
+    return states.groupBy("watch_id").agg(
+        F.bool_or("_has_enter").alias("_has_enter"), F.bool_or("_has_leave").alias("_has_leave"),
+        *[F.max(f"_{side}_{f}").alias(f"_{side}_{f}") for side in ("e", "l") for f in VIEW_FIELDS])
+
 
+def views_from_state(state: DataFrame) -> DataFrame:
+    """Viewing rows from merged view states."""
     def pick(name: str) -> Column:
         return F.when(F.col("_has_enter"), F.col(f"_e_{name}")).otherwise(F.col(f"_l_{name}")).alias(name)
 
     seconds = seconds_between("_e_event_at", "_l_event_at")
-    return merged.select(
+    return state.select(
         "watch_id", pick("user_id"), pick("device_id"), pick("streamer_id"),
         F.coalesce("_e_session_id", "_l_session_id").alias("session_id"),
         pick("platform"),
         F.col("_e_event_at").alias("enter_at"),
         F.col("_l_event_at").alias("leave_at"),
         F.when(seconds >= 0, seconds).alias("watch_seconds"),
-        (F.col("_has_enter") & F.col("_has_leave")).alias("complete"))
+        (F.coalesce("_has_enter", F.lit(False)) & F.coalesce("_has_leave", F.lit(False))).alias("complete"))
+
+
+def watch_views_of(logs: DataFrame) -> DataFrame:
+    """One row per watch_id pairing its enter and leave events.
+
+    Fields come from the enter row (from the leave row when there is no
+    enter row); session_id falls back to the leave row's when the enter
+    row's is null.  watch_seconds is null unless both events exist and the
+    leave is not before the enter.  One map-side combined aggregation.
+    """
+    return views_from_state(view_state_of(logs))
 
 
 def watch_views(spark: SparkSession, data_dir: str) -> DataFrame:
