@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sightline.functions.columns import coins, day_of, month_of
 from sightline.operators.selection import top_k_sum
 from sightline.operators.topk import top_k_per_group
+from sightline.session import cut_lineage
 from sightline.sources.tables import read_table
 
 GIFT_COLUMNS = ["txn_id", "sender_id", "streamer_id", "session_id", "gift_id", "quantity",
@@ -203,11 +204,13 @@ def spender_concentration(spark: SparkSession, data_dir: str, top_percent: int =
 
     k = ceil(n_senders * top_percent / 100) grows with the data, so the top
     senders are not ranked in one window; ``top_k_sum`` selects the k-th
-    largest sender total exactly with bounded histograms instead.
+    largest sender total exactly with bounded histograms instead.  The
+    per-sender totals, read by every selection round, are checkpointed to
+    the shared checkpoint folder when the session names one.
     """
-    per_sender = (_txns(spark, data_dir)
-                  .groupBy(month_of("sent_at").alias("month"), "sender_id")
-                  .agg(F.sum("coins").alias("coins")))
+    per_sender = cut_lineage(_txns(spark, data_dir)
+                             .groupBy(month_of("sent_at").alias("month"), "sender_id")
+                             .agg(F.sum("coins").alias("coins")))
     counts = per_sender.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
     with_k = per_sender.join(counts, "month").withColumn(
         "_k", F.ceil(F.col("_n") * top_percent / 100.0).cast("bigint"))

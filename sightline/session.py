@@ -1,11 +1,8 @@
-"""Session construction and the shared checkpoint folder."""
+"""Session construction and lineage cutting through the shared checkpoint folder."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,8 +18,10 @@ def build_session(app_name: str = "sightline", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and skew-join splitting on.
 
-    On a cluster, leave ``master`` unset and size ``spark.sql.shuffle.partitions``
-    to the data: about one partition per 128-256 MB of shuffled data.
+    On a cluster, leave ``master`` unset, name a shared folder (HDFS or an
+    object store) in ``spark.checkpoint.dir``, and size
+    ``spark.sql.shuffle.partitions`` to the data: about one partition per
+    128-256 MB of shuffled data (adaptive execution coalesces small ones).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,22 +31,22 @@ def build_session(app_name: str = "sightline", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``, if any."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder or None
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
-    A cluster names a shared folder there.  Only when the session has none (a
-    local test run) a fresh private folder is created and registered.
+    A result that later steps read many times is then recomputed from the
+    checkpoint, not from the raw tables, when an executor is lost.  Without
+    a configured shared folder the DataFrame is returned unchanged and Spark
+    recomputes lost partitions from lineage.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="sightline-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
-
-
-def in_checkpoint_dir(spark: SparkSession, *parts: str) -> str:
-    """Path of a sub-folder of the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), *parts)
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
