@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,10 @@ def register_tables(spark: SparkSession, data_dir: str,
     with different folders never read each other's tables.
     """
     names = names if names is not None else table_names(spark, data_dir)
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    # Opening a table reads its Parquet footer on the driver; open them
+    # concurrently, then register the views in order.
+    with ThreadPoolExecutor(max_workers=min(16, max(1, len(names)))) as pool:
+        frames = list(pool.map(lambda name: read_table(spark, data_dir, name), names))
+    for name, frame in zip(names, frames):
+        frame.createOrReplaceTempView(name)
     return names
