@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
-    MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros, hour_start, seconds_between)
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_micros, hour_start, seconds_between)
 
 
 def floor_div(value: Column, step: int) -> Column:
@@ -120,3 +120,33 @@ def overlapping_pairs(intervals: DataFrame, group: str, ident: str, start: str,
                     F.col(f"a_{ident}").alias("session_a"),
                     F.col(f"b_{ident}").alias("session_b"),
                     seconds_between(shared_start, shared_end).alias("overlap_seconds")))
+
+
+def covered_seconds_per_hour(intervals: DataFrame, group: str, start: str, end: str) -> DataFrame:
+    """Per group and whole hour, the seconds covered by the union of its intervals.
+
+    Each interval is clipped to every hour it touches; within one (group,
+    hour) the clipped pieces are merged by gaps-and-islands (a piece opens a
+    new island when it starts after every earlier piece has ended).  A
+    window partition holds only the pieces of one group within one hour, so
+    a streamer with many shows is spread over its hours.  Returns group,
+    ``hour`` (hour number since the epoch) and ``covered_seconds``.
+    """
+    valid = intervals.filter(F.col(end) > F.col(start))
+    s, e = epoch_micros(start), epoch_micros(end)
+    pieces = (valid.select(group, s.alias("_s"), e.alias("_e"),
+                           F.explode(F.sequence(floor_div(s, MICROS_PER_HOUR),
+                                                floor_div(e - F.lit(1).cast("bigint"), MICROS_PER_HOUR)))
+                           .alias("hour"))
+              .select(group, "hour",
+                      F.greatest("_s", F.col("hour") * MICROS_PER_HOUR).alias("_s"),
+                      F.least("_e", (F.col("hour") + 1) * MICROS_PER_HOUR).alias("_e")))
+    order = Window.partitionBy(group, "hour").orderBy("_s", "_e")
+    reach = F.max("_e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    islands = (pieces.withColumn("_new", F.when(reach.isNull() | (F.col("_s") > reach), 1).otherwise(0))
+               .withColumn("_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)))
+               .groupBy(group, "hour", "_island")
+               .agg((F.max("_e") - F.min("_s")).alias("_covered")))
+    return islands.groupBy(group, "hour").agg(
+        (F.sum("_covered") / F.lit(float(MICROS_PER_SECOND))).alias("covered_seconds"))

@@ -10,7 +10,7 @@ streamers and senders are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import coins, day_of, month_of
@@ -313,3 +313,36 @@ def approx_distinct_gifters_monthly(spark: SparkSession, data_dir: str, rsd: flo
             .groupBy("streamer_id", month_of("sent_at").alias("month"))
             .agg(F.approx_count_distinct("sender_id", rsd).alias("n_senders"),
                  F.sum("coins").alias("coins")))
+
+
+# Quantities of one send that count as a combo: anything above the single
+# picks 1..9 (the platform's combo buttons send 10, 66, 99, 188, 520 or 1314).
+COMBO_MIN_QUANTITY = 10
+
+
+def gift_combo_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combo sends per month and combo size: transactions, senders, coins and
+    the share of the month's gift coins they brought.
+
+    Coins are summed per (month, quantity) over all sends first; the month
+    total is then a window over those few rows.
+    """
+    per_size = (_txns(spark, data_dir)
+                .groupBy(month_of("sent_at").alias("month"), "quantity")
+                .agg(F.count(F.lit(1)).alias("n_txn"),
+                     F.count_distinct("sender_id").alias("n_senders"),
+                     F.sum("coins").alias("coins")))
+    month_total = F.sum("coins").over(Window.partitionBy("month"))
+    return (per_size.withColumn("coin_share", F.when(month_total != 0, F.col("coins") / month_total))
+            .filter(F.col("quantity") >= COMBO_MIN_QUANTITY)
+            .select("month", "quantity", "n_txn", "n_senders", "coins", "coin_share"))
+
+
+GIFT_COMBO_USAGE_MONTHLY_SQL = "WITH " + TXN_CTE + """,
+a AS (SELECT strftime(sent_at, '%Y-%m') AS month, quantity, COUNT(*) AS n_txn,
+             COUNT(DISTINCT sender_id) AS n_senders, CAST(SUM(coins) AS BIGINT) AS coins
+      FROM g GROUP BY 1, 2)
+SELECT month, quantity, n_txn, n_senders, coins,
+       coins / NULLIF(SUM(coins) OVER (PARTITION BY month), 0) AS coin_share
+FROM a QUALIFY quantity >= 10
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
-    MICROS_PER_DAY, day_of, hours_between, micros_between, month_of, seconds_between)
-from sightline.operators.intervals import overlapping_pairs, peak_concurrency
+    MICROS_PER_DAY, day_of, hour_start, hours_between, micros_between, month_of, seconds_between)
+from sightline.operators.intervals import covered_seconds_per_hour, overlapping_pairs, peak_concurrency
 from sightline.plans.watch import WATCH_VIEWS_CTE, watch_views_of
 from sightline.sources.tables import read_table
 
@@ -259,3 +259,37 @@ WITH a AS (SELECT strftime(started_at, '%Y-%m') AS month, category, COUNT(*) AS
            FROM (SELECT DISTINCT * FROM live_sessions) GROUP BY 1, 2)
 SELECT *, live_hours / NULLIF(SUM(live_hours) OVER (PARTITION BY month), 0) AS hours_share FROM a
 """
+
+
+def streamer_merged_live_hours_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours on air per streamer and calendar month with overlapping shows merged.
+
+    Unlike ``streamer_live_hours_monthly`` (which counts every show in full
+    in the month it started), time covered by two overlapping restarts
+    counts once, and a show crossing midnight at a month's end counts in
+    each month for the time that falls in it.  Only shows with an end not
+    before their start take part.
+    """
+    closed = _sessions(spark, data_dir).filter(F.col("ended_at") >= F.col("started_at"))
+    per_hour = covered_seconds_per_hour(closed, "streamer_id", "started_at", "ended_at")
+    return (per_hour.groupBy("streamer_id", month_of(hour_start("hour")).alias("month"))
+            .agg((F.sum("covered_seconds") / 3600.0).alias("live_hours")))
+
+
+STREAMER_MERGED_LIVE_HOURS_MONTHLY_SQL = """
+WITH s AS (SELECT DISTINCT session_id, streamer_id, started_at, ended_at FROM live_sessions
+           WHERE ended_at > started_at),
+o AS (SELECT *, MAX(ended_at) OVER (PARTITION BY streamer_id ORDER BY started_at, ended_at, session_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM s),
+g AS (SELECT *, SUM(CASE WHEN reach IS NULL OR started_at > reach THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY streamer_id ORDER BY started_at, ended_at, session_id
+                        ROWS UNBOUNDED PRECEDING) AS island FROM o),
+i AS (SELECT streamer_id, island, MIN(started_at) AS a, MAX(ended_at) AS b FROM g GROUP BY 1, 2),
+m AS (SELECT streamer_id, a, b,
+             unnest(generate_series(date_trunc('month', a), date_trunc('month', b), INTERVAL 1 MONTH)) AS ms
+      FROM i)
+SELECT streamer_id, strftime(ms, '%Y-%m') AS month,
+       SUM(date_diff('microsecond', greatest(a, ms), least(b, ms + INTERVAL 1 MONTH))) / 3600000000.0 AS live_hours
+FROM m WHERE least(b, ms + INTERVAL 1 MONTH) > greatest(a, ms)
+GROUP BY 1, 2
+"""

@@ -494,3 +494,22 @@ def approx_watch_time_quantiles(spark: SparkSession, data_dir: str, accuracy: in
         F.percentile_approx("watch_seconds", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("streamer_id", "n_views", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def viewer_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged-in viewer: devices and client platforms used, viewings, and
+    the first and last event time, to spot shared or hopping devices."""
+    logs = _logs(spark, data_dir).filter(F.col("user_id").isNotNull())
+    return logs.groupBy("user_id").agg(
+        F.count_distinct("device_id").alias("n_devices"),
+        F.count_distinct(fold_or_unknown("platform")).alias("n_platforms"),
+        F.count_distinct("watch_id").alias("n_views"),
+        F.min("event_at").alias("first_event_at"),
+        F.max("event_at").alias("last_event_at"))
+
+
+VIEWER_DEVICES_SQL = f"""
+SELECT user_id, COUNT(DISTINCT device_id) AS n_devices, COUNT(DISTINCT {fold_sql('platform')}) AS n_platforms,
+       COUNT(DISTINCT watch_id) AS n_views, MIN(event_at) AS first_event_at, MAX(event_at) AS last_event_at
+FROM watch_logs WHERE user_id IS NOT NULL GROUP BY 1
+"""

@@ -153,3 +153,29 @@ def test_profiles_of_empty_and_null_heavy_tables(spark):
     rep = profile.repeated_rows(df, "t").first()
     assert (rep.n_rows, rep.n_distinct, rep.n_repeated, rep.n_key_values) == (5, 4, 1, 2)
     assert profile.value_distribution(empty, "b").count() == 0
+
+
+def test_covered_seconds_merge_overlaps_per_hour(spark):
+    from sightline.operators.intervals import covered_seconds_per_hour
+    rnd = random.Random(6)
+    rows = []
+    for i in range(60):
+        s = BASE + dt.timedelta(minutes=rnd.randint(0, 300), seconds=rnd.randint(0, 59))
+        e = s + dt.timedelta(minutes=rnd.choice([0, 1, 20, 60, 61, 200]))
+        rows.append((rnd.randint(1, 3), s, e))
+    df = spark.createDataFrame(rows, "g int, s timestamp_ntz, e timestamp_ntz")
+    got = {(r.g, r.hour): r.covered_seconds for r in covered_seconds_per_hour(df, "g", "s", "e").collect()}
+    expected = {}
+    epoch = dt.datetime(1970, 1, 1)
+    for g in {r[0] for r in rows}:
+        seconds = set()
+        for gg, s, e in rows:
+            if gg == g:
+                t = s
+                while t < e:
+                    seconds.add(t)
+                    t += dt.timedelta(seconds=1)
+        for t in seconds:
+            hour = int((t - epoch).total_seconds() // 3600)
+            expected[(g, hour)] = expected.get((g, hour), 0) + 1.0
+    assert got == expected
