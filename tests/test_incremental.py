@@ -105,6 +105,19 @@ def test_follow_merge_handles_late_unfollow(spark, scratch):
         _rows(follows.follow_edges_of(first.unionByName(late)))
 
 
+def test_viewing_stream_restart(spark, scratch):
+    frame, schema = _arrow("watch_logs")
+    frame = frame.sort_values("logged_at", kind="stable")
+    parts = [frame.iloc[k * len(frame) // 3:(k + 1) * len(frame) // 3] for k in range(3)]
+    source, table_dir, ckpt = (os.path.join(scratch, n) for n in ("src", "views", "ckpt"))
+    _write_chunks(frame, schema, source, parts[:2])
+    tables.stream_viewings(spark, source, table_dir, ckpt, max_files_per_trigger=1).awaitTermination()
+    _write_chunks(frame, schema, source, parts[2:], start=2)
+    tables.stream_viewings(spark, source, table_dir, ckpt).awaitTermination()
+    expected = watch.watch_views_of(read_table(spark, ODD, "watch_logs"))
+    assert _rows(tables.read_viewings(spark, table_dir)) == _rows(expected)
+
+
 def test_later_leave_updates_viewing(spark, scratch):
     logs = read_table(spark, ODD, "watch_logs")
     table_dir = os.path.join(scratch, "views")

@@ -23,6 +23,7 @@ WATCH_SCHEMA = ("watch_id bigint, action string, user_id bigint, device_id strin
 
 
 def test_viewings_pair_events_with_fallbacks(spark):
+    # Made-up watch events for the test.
     rows = [
         (1, "enter", None, "d1", 7, None, at(0), at(0), "ios", None),      # guest enter, no session
         (1, "leave", 42, "d1", 7, 500, at(10), at(10), "ios", None),       # leave names a session
@@ -41,6 +42,7 @@ def test_viewings_pair_events_with_fallbacks(spark):
 
 def test_follow_edges_unfollow_wins_ties_and_refollow_restarts(spark):
     schema = "user_id bigint, streamer_id bigint, action string, acted_at timestamp_ntz, source string"
+    # Made-up follow actions for the test.
     rows = [
         (1, 10, "follow", at(0), None), (1, 10, "unfollow", at(0), None),    # tie: unfollow is later
         (2, 10, "follow", at(0), None), (2, 10, "follow", at(5), None),      # repeated follows
@@ -56,6 +58,7 @@ def test_follow_edges_unfollow_wins_ties_and_refollow_restarts(spark):
 def test_order_state_uses_lifecycle_order_and_folds_channel(spark):
     schema = ("order_no string, user_id bigint, status string, amount decimal(12,2), coins bigint, "
               "pay_channel string, platform string, status_at timestamp_ntz")
+    # Made-up payment orders for the test.
     rows = [
         ("A", 1, "paid", Decimal("10.00"), 100, " CARD\t", None, at(0)),
         ("A", 1, "created", Decimal("10.00"), 100, "card", "ios", at(0)),             # same instant, created first
@@ -115,3 +118,35 @@ def test_approximate_quantiles_have_bounded_rank_error(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(ordered) if v == est]
             assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n)
+
+
+def test_approximate_distinct_gifters_within_bounds(spark):
+    from sightline.plans import gifts
+    folder = os.path.join(data_root(), "sf0.01")
+    exact = {(r.streamer_id, r.month): (r.n, r.coins) for r in
+             gifts.transactions_of(spark.read.parquet(os.path.join(folder, "gift_sends.parquet")))
+             .groupBy("streamer_id", F.substring(F.col("sent_at").cast("date").cast("string"), 1, 7).alias("month"))
+             .agg(F.count_distinct("sender_id").alias("n"), F.sum("coins").alias("coins")).collect()}
+    approx = {(r.streamer_id, r.month): (r.n_senders, r.coins)
+              for r in gifts.approx_distinct_gifters_monthly(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for key, (estimate, coins) in approx.items():
+        truth, exact_coins = exact[key]
+        assert coins == exact_coins
+        assert abs(estimate - truth) <= (2 if truth < 40 else 0.05 * truth)
+
+
+def test_sql_report_written_round_trip(spark, scratch):
+    from sightline.plans.sql_runner import GIFT_CHANNEL_REPORT_SQL, run_sql_report_to
+    folder = os.path.join(data_root(), "odd")
+    args = {"since": dt.datetime(2026, 3, 1)}
+    out = os.path.join(scratch, "report")
+    result = run_sql_report_to(spark, folder, GIFT_CHANNEL_REPORT_SQL, out, args)
+    written = spark.read.parquet(out)
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    assert sorted(map(tuple, written.collect()), key=key) == sorted(map(tuple, result.collect()), key=key)
+    csv_out = os.path.join(scratch, "report_csv")
+    run_sql_report_to(spark, folder, GIFT_CHANNEL_REPORT_SQL, csv_out, args, fmt="csv")
+    assert spark.read.option("header", True).csv(csv_out).count() == written.count()
