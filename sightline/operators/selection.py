@@ -13,9 +13,9 @@ map-side combined aggregation; no step holds a whole group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SIGN_BIT = -(2 ** 63)
@@ -34,8 +34,13 @@ def _ordered(value: str) -> F.Column:
 
 
 def kth_largest(values: DataFrame, groups: DataFrame, group_cols: Sequence[str],
-                value: str, k: str) -> DataFrame:
-    """Per group of ``groups`` (with rank column ``k``), the k-th largest ``value``."""
+                value: str, k: str, broadcast_groups: bool = False) -> DataFrame:
+    """Per group of ``groups`` (with rank column ``k``), the k-th largest ``value``.
+
+    ``broadcast_groups`` declares that ``groups`` is small (for example one
+    row per calendar month of the data); its per-round state is then
+    broadcast, so candidates are never shuffled by the group key alone.
+    """
     keys = list(group_cols)
     cand = values.select(*keys, _ordered(value).alias("_u"))
     state = groups.select(*keys, F.col(k).cast("bigint").alias("_r"),
@@ -43,7 +48,7 @@ def kth_largest(values: DataFrame, groups: DataFrame, group_cols: Sequence[str],
     for level in range(_DIGITS):
         shift = 64 - _DIGIT_BITS * (level + 1)
         digit = F.shiftrightunsigned(F.col("_u"), shift).bitwiseAND(F.lit(_DIGIT_MASK).cast("bigint"))
-        joined = cand.join(state, keys)
+        joined = cand.join(F.broadcast(state) if broadcast_groups else state, keys)
         if level > 0:
             joined = joined.filter(
                 F.shiftrightunsigned(F.col("_u"), shift + _DIGIT_BITS) == F.col("_prefix"))
@@ -60,16 +65,16 @@ def kth_largest(values: DataFrame, groups: DataFrame, group_cols: Sequence[str],
     return state.select(*keys, F.col("_prefix").bitwiseXOR(_sign()).alias("kth_value"))
 
 
-def top_k_sum(values: DataFrame, group_cols: Sequence[str], value: str, k: str) -> DataFrame:
-    """Per group: n (value count), total, k (capped at n) and top_sum, the sum of
-    the k largest values.  ``values`` holds one row per item with column ``k``
-    constant within its group."""
+def top_k_sum(values: DataFrame, group_cols: Sequence[str], value: str,
+              k_of_count: Callable[[Column], Column], broadcast_groups: bool = False) -> DataFrame:
+    """Per group: n (value count), total, k = ``k_of_count(n)`` capped at n, and
+    top_sum, the sum of the k largest values.  ``values`` holds one row per
+    item.  See ``kth_largest`` for ``broadcast_groups``."""
     keys = list(group_cols)
-    groups = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"), F.first(k).alias("_k"))
-    groups = groups.withColumn("k", F.least(F.col("_k").cast("bigint"), F.col("n"))).drop("_k")
-    kth = kth_largest(values, groups.filter(F.col("k") > 0), keys, value, "k")
-    above = (values.join(kth, keys)
+    groups = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
+    groups = groups.withColumn("k", F.least(k_of_count(F.col("n")).cast("bigint"), F.col("n")))
+    kth = kth_largest(values, groups.filter(F.col("k") > 0), keys, value, "k", broadcast_groups)
+    above = (values.join(F.broadcast(kth) if broadcast_groups else kth, keys)
              .groupBy(*keys)
              .agg(F.sum(F.when(F.col(value) > F.col("kth_value"), F.col(value))).alias("_sum_above"),
                   F.count(F.when(F.col(value) > F.col("kth_value"), 1)).alias("_n_above"),

@@ -211,10 +211,10 @@ def spender_concentration(spark: SparkSession, data_dir: str, top_percent: int =
     per_sender = cut_lineage(_txns(spark, data_dir)
                              .groupBy(month_of("sent_at").alias("month"), "sender_id")
                              .agg(F.sum("coins").alias("coins")))
-    counts = per_sender.groupBy("month").agg(F.count(F.lit(1)).alias("_n"))
-    with_k = per_sender.join(counts, "month").withColumn(
-        "_k", F.ceil(F.col("_n") * top_percent / 100.0).cast("bigint"))
-    sums = top_k_sum(with_k, ["month"], "coins", "_k")
+    # One group per calendar month of the data, so the per-month selection
+    # state is small enough to broadcast.
+    sums = top_k_sum(per_sender, ["month"], "coins",
+                     lambda n: F.ceil(n * top_percent / 100.0), broadcast_groups=True)
     return sums.select(
         "month", F.col("n").alias("n_senders"), F.col("total").alias("coins"), "k",
         F.col("top_sum").alias("top_coins"),

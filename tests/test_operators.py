@@ -101,15 +101,20 @@ def test_top_k_sum_matches_sorting(spark):
     rows, groups = [], {}
     for g in range(8):
         n = rnd.randint(1, 60)
-        k = rnd.randint(1, n + 3)
         values = [rnd.choice([rnd.randint(-10, 10), rnd.randint(0, 2 ** 55), 7, -2 ** 55]) for _ in range(n)]
-        groups[g] = (values, k)
-        rows += [(g, v, k) for v in values]
-    df = spark.createDataFrame(rows, "g int, v bigint, k bigint")
-    got = {r.g: (r.n, r.k, r.top_sum) for r in top_k_sum(df, ["g"], "v", "k").collect()}
-    for g, (values, k) in groups.items():
-        kk = min(k, len(values))
-        assert got[g] == (len(values), kk, sum(sorted(values, reverse=True)[:kk]))
+        groups[g] = values
+        rows += [(g, v) for v in values]
+    df = spark.createDataFrame(rows, "g int, v bigint")
+
+    def k_of(n):
+        return F.pmod(n * 7, n + 3) + 1
+
+    for broadcast in (False, True):
+        got = {r.g: (r.n, r.k, r.top_sum) for r in top_k_sum(df, ["g"], "v", k_of, broadcast).collect()}
+        for g, values in groups.items():
+            n = len(values)
+            kk = min((n * 7) % (n + 3) + 1, n)
+            assert got[g] == (n, kk, sum(sorted(values, reverse=True)[:kk]))
 
 
 def test_open_at_each_hour_matches_brute_force(spark):
