@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import fold_or_unknown, hours_between, month_of
+from sightline.functions.columns import day_of, fold_or_unknown, hours_between, month_of
 from sightline.plans.gifts import TXN_CTE, transactions_of
 from sightline.plans.live import sessions_of
 from sightline.plans.recharge import ORDERS_CTE, current_orders_of
@@ -181,6 +181,90 @@ LEFT JOIN r ON r.ty = ty.ty
 """
 
 
+AUTOMATED_ACCOUNT_TYPES = ("robot", "test")
+
+
+def robot_activity_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: viewings entered, gift coins sent and paid recharge money, with
+    the part of each coming from robot and test accounts and its share.
+
+    Guests and users missing from accounts count as real activity.  Each
+    source is reduced to one row per (day, user) or (day, viewing) before
+    it meets the automated-account ids, and the three daily summaries are
+    unioned and summed per day, so no source is joined to another.
+    """
+    bots = (read_table(spark, data_dir, "accounts")
+            .filter(F.col("account_type").isin(*AUTOMATED_ACCOUNT_TYPES))
+            .select("user_id", F.lit(True).alias("_bot")))
+    is_bot = F.coalesce(F.col("_bot"), F.lit(False))
+    zero, zero_money = _zero(), F.lit(0).cast("decimal(18,2)")
+
+    enters = (read_table(spark, data_dir, "watch_logs").filter(F.col("action") == "enter")
+              .select(day_of("event_at").alias("day"), "user_id", "watch_id"))
+    per_view = (enters.join(bots, "user_id", "left")
+                .groupBy("day", "watch_id").agg(F.max(is_bot).alias("_b")))
+    views = per_view.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_views"), F.count(F.when(F.col("_b"), 1)).alias("n_bot_views"))
+
+    txns = transactions_of(read_table(spark, data_dir, "gift_sends"))
+    sender_day = (txns.groupBy(day_of("sent_at").alias("day"), F.col("sender_id").alias("user_id"))
+                  .agg(F.sum("coins").alias("_c")))
+    gifts = (sender_day.join(bots, "user_id", "left").groupBy("day").agg(
+        F.sum("_c").alias("gift_coins"), F.sum(F.when(is_bot, F.col("_c")).otherwise(0)).alias("bot_gift_coins")))
+
+    paid = current_orders_of(read_table(spark, data_dir, "recharges")).filter(F.col("paid_at").isNotNull())
+    payer_day = paid.groupBy(day_of("paid_at").alias("day"), "user_id").agg(F.sum("amount").alias("_a"))
+    money = (payer_day.join(bots, "user_id", "left").groupBy("day").agg(
+        F.sum("_a").alias("paid_amount"),
+        F.sum(F.when(is_bot, F.col("_a")).otherwise(zero_money)).alias("bot_paid_amount")))
+
+    counts = ["n_views", "n_bot_views", "gift_coins", "bot_gift_coins"]
+    amounts = ["paid_amount", "bot_paid_amount"]
+
+    def padded(df: DataFrame) -> DataFrame:
+        return df.select("day", *[(F.col(c) if c in df.columns else zero).cast("bigint").alias(c) for c in counts],
+                         *[(F.col(c) if c in df.columns else zero_money).cast("decimal(18,2)").alias(c)
+                           for c in amounts])
+
+    daily = reduce(DataFrame.unionByName, [padded(views), padded(gifts), padded(money)]).groupBy("day").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts],
+        *[F.sum(c).cast("decimal(18,2)").alias(c) for c in amounts])
+
+    def share(part: str, whole: str) -> F.Column:
+        return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+
+    return daily.select("day", "n_views", "n_bot_views", share("n_bot_views", "n_views").alias("view_share"),
+                        "gift_coins", "bot_gift_coins", share("bot_gift_coins", "gift_coins").alias("gift_share"),
+                        "paid_amount", "bot_paid_amount",
+                        share("bot_paid_amount", "paid_amount").alias("paid_share"))
+
+
+ROBOT_ACTIVITY_SHARE_DAILY_SQL = "WITH " + TXN_CTE + ", " + ORDERS_CTE + """,
+b AS (SELECT user_id FROM accounts WHERE account_type IN ('robot', 'test')),
+v AS (SELECT CAST(w.event_at AS DATE) AS day, COUNT(DISTINCT w.watch_id) AS n_views,
+             COUNT(DISTINCT CASE WHEN b.user_id IS NOT NULL THEN w.watch_id END) AS n_bot_views
+      FROM watch_logs w LEFT JOIN b ON b.user_id = w.user_id WHERE w.action = 'enter' GROUP BY 1),
+gd AS (SELECT CAST(g.sent_at AS DATE) AS day, SUM(g.coins) AS gift_coins,
+              SUM(CASE WHEN b.user_id IS NOT NULL THEN g.coins ELSE 0 END) AS bot_gift_coins
+       FROM g LEFT JOIN b ON b.user_id = g.sender_id GROUP BY 1),
+pd AS (SELECT CAST(o.paid_at AS DATE) AS day, SUM(o.amount) AS paid_amount,
+              SUM(CASE WHEN b.user_id IS NOT NULL THEN o.amount ELSE 0 END) AS bot_paid_amount
+       FROM orders_now o LEFT JOIN b ON b.user_id = o.user_id WHERE o.paid_at IS NOT NULL GROUP BY 1),
+d AS (SELECT day FROM v UNION SELECT day FROM gd UNION SELECT day FROM pd),
+x AS (SELECT d.day, COALESCE(v.n_views, 0) AS n_views, COALESCE(v.n_bot_views, 0) AS n_bot_views,
+             CAST(COALESCE(gd.gift_coins, 0) AS BIGINT) AS gift_coins,
+             CAST(COALESCE(gd.bot_gift_coins, 0) AS BIGINT) AS bot_gift_coins,
+             CAST(COALESCE(pd.paid_amount, 0) AS DECIMAL(18,2)) AS paid_amount,
+             CAST(COALESCE(pd.bot_paid_amount, 0) AS DECIMAL(18,2)) AS bot_paid_amount
+      FROM d LEFT JOIN v ON v.day = d.day LEFT JOIN gd ON gd.day = d.day LEFT JOIN pd ON pd.day = d.day)
+SELECT day, n_views, n_bot_views, n_bot_views / NULLIF(n_views, 0) AS view_share,
+       gift_coins, bot_gift_coins, bot_gift_coins / NULLIF(gift_coins, 0) AS gift_share,
+       paid_amount, bot_paid_amount,
+       CAST(bot_paid_amount AS DOUBLE) / NULLIF(CAST(paid_amount AS DOUBLE), 0) AS paid_share
+FROM x
+"""
+
+
 def watch_to_gift_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per show with logged-in viewers: viewers who gifted during it, and gifters never seen watching.
 

@@ -513,3 +513,52 @@ SELECT user_id, COUNT(DISTINCT device_id) AS n_devices, COUNT(DISTINCT {fold_sql
        COUNT(DISTINCT watch_id) AS n_views, MIN(event_at) AS first_event_at, MAX(event_at) AS last_event_at
 FROM watch_logs WHERE user_id IS NOT NULL GROUP BY 1
 """
+
+
+def guest_device_reuse(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
+    """Guest devices seen on at least ``min_days`` event days, and whether
+    someone later logs in on them.
+
+    Per device: guest event days and viewings, the first and last guest
+    event, and the first logged-in event on the same device after its first
+    guest event (ties to the smaller user id).  Guest events are reduced to
+    one row per device by a map-side combined aggregation; logged-in events
+    meet that one-row-per-device summary in an equi-join on the device, so a
+    device with a huge share of events is split by adaptive skew handling
+    instead of being gathered into one task.
+    """
+    logs = _logs(spark, data_dir).select("user_id", "device_id", "watch_id", "event_at")
+    guests = (logs.filter(F.col("user_id").isNull())
+              .groupBy("device_id").agg(
+                  F.count_distinct(day_of("event_at")).alias("n_guest_days"),
+                  F.count_distinct("watch_id").alias("n_guest_views"),
+                  F.min("event_at").alias("first_guest_at"),
+                  F.max("event_at").alias("last_guest_at"))
+              .filter(F.col("n_guest_days") >= min_days))
+    logins = (logs.filter(F.col("user_id").isNotNull())
+              .join(guests.select("device_id", "first_guest_at"), "device_id")
+              .filter(F.col("event_at") > F.col("first_guest_at"))
+              .groupBy("device_id")
+              .agg(F.min(F.struct("event_at", "user_id")).alias("_login")))
+    return (guests.join(logins, "device_id", "left")
+            .select("device_id", "n_guest_days", "n_guest_views", "first_guest_at", "last_guest_at",
+                    F.col("_login").isNotNull().alias("logged_in_later"),
+                    F.col("_login.event_at").alias("first_login_at"),
+                    F.col("_login.user_id").alias("first_login_user_id")))
+
+
+GUEST_DEVICE_REUSE_SQL = """
+WITH g AS (SELECT device_id, COUNT(DISTINCT CAST(event_at AS DATE)) AS n_guest_days,
+                  COUNT(DISTINCT watch_id) AS n_guest_views, MIN(event_at) AS first_guest_at,
+                  MAX(event_at) AS last_guest_at
+           FROM watch_logs WHERE user_id IS NULL GROUP BY 1
+           HAVING COUNT(DISTINCT CAST(event_at AS DATE)) >= 2),
+l AS (SELECT g.device_id, w.event_at, w.user_id,
+             ROW_NUMBER() OVER (PARTITION BY g.device_id ORDER BY w.event_at, w.user_id) AS rn
+      FROM g JOIN watch_logs w ON w.device_id = g.device_id AND w.user_id IS NOT NULL
+                              AND w.event_at > g.first_guest_at)
+SELECT g.device_id, g.n_guest_days, g.n_guest_views, g.first_guest_at, g.last_guest_at,
+       l.device_id IS NOT NULL AS logged_in_later, l.event_at AS first_login_at,
+       l.user_id AS first_login_user_id
+FROM g LEFT JOIN l ON l.device_id = g.device_id AND l.rn = 1
+"""

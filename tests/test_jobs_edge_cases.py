@@ -150,3 +150,70 @@ def test_sql_report_written_round_trip(spark, scratch):
     csv_out = os.path.join(scratch, "report_csv")
     run_sql_report_to(spark, folder, GIFT_CHANNEL_REPORT_SQL, csv_out, args, fmt="csv")
     assert spark.read.option("header", True).csv(csv_out).count() == written.count()
+
+
+def _write(spark, folder, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_guest_device_reuse_finds_later_logins_only(spark, scratch):
+    day2 = dt.timedelta(days=1)
+    # Made-up watch events for the test.
+    rows = [
+        (1, "enter", None, "g1", 7, 1, at(0), at(0), "ios", None),           # g1 guest, day 1
+        (1, "enter", None, "g1", 7, 1, at(0), at(0), "ios", None),           # copy
+        (2, "enter", None, "g1", 7, 1, at(0) + day2, at(0) + day2, "ios", None),
+        (3, "enter", 50, "g1", 7, 1, at(-5), at(-5), "ios", None),           # login before: ignored
+        (4, "enter", 52, "g1", 7, 1, at(30), at(30), "ios", None),           # tied first logins after
+        (5, "enter", 51, "g1", 7, 1, at(30), at(30), "ios", None),
+        (6, "enter", None, "g2", 8, 2, at(0), at(0), "web", None),           # g2 guest on two days,
+        (6, "leave", None, "g2", 8, 2, at(0) + day2, at(0) + day2, "web", None),  # never logs in
+        (7, "enter", None, "g3", 9, 3, at(0), at(0), "pc", None),            # g3 one day only
+        (8, "enter", 60, "g3", 9, 3, at(9), at(9), "pc", None),
+    ]
+    _write(spark, scratch, "watch_logs", rows, WATCH_SCHEMA)
+    got = {r.device_id: r for r in watch.guest_device_reuse(spark, scratch).collect()}
+    assert set(got) == {"g1", "g2"}
+    g1, g2 = got["g1"], got["g2"]
+    assert (g1.n_guest_days, g1.n_guest_views, g1.first_guest_at, g1.last_guest_at) == \
+        (2, 2, at(0), at(0) + day2)
+    assert (g1.logged_in_later, g1.first_login_at, g1.first_login_user_id) == (True, at(30), 51)
+    assert (g2.n_guest_days, g2.n_guest_views, g2.logged_in_later, g2.first_login_user_id) == (2, 1, False, None)
+
+
+def test_robot_activity_share_counts_each_source_once(spark, scratch):
+    from sightline.plans import engagement
+    # Made-up accounts and activity for the test.
+    _write(spark, scratch, "accounts", [(1, "normal"), (2, "robot"), (3, "test"), (4, "official")],
+           "user_id bigint, account_type string")
+    _write(spark, scratch, "watch_logs", [
+        (10, "enter", 1, "d1", 7, 1, at(0), at(0), "ios", None),
+        (10, "leave", 1, "d1", 7, 1, at(5), at(5), "ios", None),
+        (11, "enter", 2, "d2", 7, 1, at(0), at(0), "ios", None),
+        (11, "enter", 2, "d2", 7, 1, at(0), at(0), "ios", None),              # copy
+        (12, "enter", None, "d3", 7, 1, at(0), at(0), "web", None),          # guest is not automated
+        (13, "enter", 99, "d4", 7, 1, at(0), at(0), "web", None),            # unknown user
+    ], WATCH_SCHEMA)
+    _write(spark, scratch, "gift_sends", [
+        (100, 3, 7, 1, 1, 10, 5, "room", at(1)), (100, 3, 7, 1, 1, 10, 5, "room", at(1)),   # copy
+        (101, 1, 7, 1, 1, 1, 150, "room", at(2)),
+        (102, 2, 7, None, 2, 1, 0, "pk", at(1) + dt.timedelta(days=1)),                    # free gift only
+    ], "txn_id bigint, sender_id bigint, streamer_id bigint, session_id bigint, gift_id bigint, "
+       "quantity int, unit_coins int, channel string, sent_at timestamp_ntz")
+    _write(spark, scratch, "recharges", [
+        ("A", 2, "created", Decimal("6.00"), 60, "card", "ios", at(0)),
+        ("A", 2, "paid", Decimal("6.00"), 60, "card", "ios", at(1)),
+        ("B", 1, "paid", Decimal("30.00"), 300, "wallet", "ios", at(2)),
+        ("C", 3, "created", Decimal("9.00"), 90, "card", "ios", at(3)),                    # never paid
+    ], "order_no string, user_id bigint, status string, amount decimal(12,2), coins bigint, "
+       "pay_channel string, platform string, status_at timestamp_ntz")
+    got = {r.day: r for r in engagement.robot_activity_share_daily(spark, scratch).collect()}
+    d1, d2 = T0.date(), T0.date() + dt.timedelta(days=1)
+    assert set(got) == {d1, d2}
+    r = got[d1]
+    assert (r.n_views, r.n_bot_views, r.view_share) == (4, 1, 0.25)
+    assert (r.gift_coins, r.bot_gift_coins, r.gift_share) == (200, 50, 0.25)
+    assert (r.paid_amount, r.bot_paid_amount, r.paid_share) == (Decimal("36.00"), Decimal("6.00"), 6 / 36)
+    r = got[d2]
+    assert (r.n_views, r.view_share, r.gift_coins, r.gift_share, r.paid_amount, r.paid_share) == \
+        (0, None, 0, None, Decimal("0.00"), None)
