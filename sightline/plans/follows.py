@@ -10,10 +10,10 @@ no more than a short pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import day_of
+from sightline.functions.columns import day_of, fold_or_unknown, month_of
 from sightline.plans.gifts import transactions_of
 from sightline.sources.tables import read_table
 
@@ -139,3 +139,30 @@ SELECT e.streamer_id, COUNT(*) AS n_followers, COUNT(g.c) AS n_gifting_followers
 FROM edges e LEFT JOIN g ON g.user_id = e.user_id AND g.streamer_id = e.streamer_id
 GROUP BY 1
 """
+
+
+def follow_source_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow actions per month and source (trimmed, lower-cased, null as
+    'unknown'): actions, distinct users and streamers, and the source's share
+    of the month's follows.  Exact repeated rows count once.
+
+    The share divides by a month total taken over the already aggregated
+    rows (one per month and source label), never over raw actions.
+    """
+    actions = _follows(spark, data_dir).distinct().filter(F.col("action") == FOLLOW)
+    mix = actions.groupBy(month_of("acted_at").alias("month"), fold_or_unknown("source").alias("source")).agg(
+        F.count(F.lit(1)).alias("n_follows"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("streamer_id").alias("n_streamers"))
+    month_total = F.sum("n_follows").over(Window.partitionBy("month"))
+    return mix.withColumn("share", F.col("n_follows") / month_total)
+
+
+FOLLOW_SOURCE_MIX_MONTHLY_SQL = """
+SELECT strftime(acted_at, '%Y-%m') AS month,
+       CASE WHEN lower(trim(source, ' ' || chr(9))) IS NULL OR lower(trim(source, ' ' || chr(9))) = ''
+            THEN 'unknown' ELSE lower(trim(source, ' ' || chr(9))) END AS source,
+       COUNT(*) AS n_follows, COUNT(DISTINCT user_id) AS n_users, COUNT(DISTINCT streamer_id) AS n_streamers,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY strftime(acted_at, '%Y-%m')) AS share
+FROM (SELECT DISTINCT * FROM follows) WHERE action = 'follow' GROUP BY 1, 2
+"""

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import coins, day_of, month_of
+from sightline.functions.columns import coins, day_of, hours_between, month_index, month_label, month_of
 from sightline.operators.selection import top_k_sum
 from sightline.operators.topk import top_k_per_group
+from sightline.plans.live import sessions_of
 from sightline.session import cut_lineage
 from sightline.sources.tables import read_table
 
@@ -346,3 +347,74 @@ SELECT month, quantity, n_txn, n_senders, coins,
        coins / NULLIF(SUM(coins) OVER (PARTITION BY month), 0) AS coin_share
 FROM a QUALIFY quantity >= 10
 """
+
+
+def session_gift_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gift income of every live show: transactions, senders, coins, and coins
+    per hour on air (null when the show has no valid length).
+
+    Gifts are summed per show map-side before the one-to-one join with the
+    de-duplicated shows; gifts naming an unknown show are left out here
+    and reported by ``gifts_outside_live``.
+    """
+    per_show = (_txns(spark, data_dir).filter(F.col("session_id").isNotNull())
+                .groupBy("session_id").agg(
+                    F.count(F.lit(1)).alias("n_txn"),
+                    F.count_distinct("sender_id").alias("n_senders"),
+                    F.sum("coins").alias("coins")))
+    shows = sessions_of(read_table(spark, data_dir, "live_sessions")).select(
+        "session_id", "streamer_id",
+        F.when(F.col("ended_at") >= F.col("started_at"),
+               hours_between("started_at", "ended_at")).alias("live_hours"))
+    zero = F.lit(0).cast("bigint")
+    coins_total = F.coalesce("coins", zero)
+    return shows.join(per_show, "session_id", "left").select(
+        "session_id", "streamer_id", "live_hours",
+        F.coalesce("n_txn", zero).alias("n_txn"),
+        F.coalesce("n_senders", zero).alias("n_senders"),
+        coins_total.alias("coins"),
+        F.try_divide(coins_total.cast("double"), F.col("live_hours")).alias("coins_per_live_hour"))
+
+
+SESSION_GIFT_REVENUE_SQL = "WITH " + TXN_CTE + """,
+s AS (SELECT DISTINCT session_id, streamer_id,
+             CASE WHEN ended_at >= started_at
+                  THEN date_diff('microsecond', started_at, ended_at) / 3600000000.0 END AS live_hours
+      FROM live_sessions),
+a AS (SELECT session_id, COUNT(*) AS n_txn, COUNT(DISTINCT sender_id) AS n_senders, SUM(coins) AS coins
+      FROM g WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT s.session_id, s.streamer_id, s.live_hours, COALESCE(a.n_txn, 0) AS n_txn,
+       COALESCE(a.n_senders, 0) AS n_senders, CAST(COALESCE(a.coins, 0) AS BIGINT) AS coins,
+       CAST(COALESCE(a.coins, 0) AS DOUBLE) / NULLIF(s.live_hours, 0) AS coins_per_live_hour
+FROM s LEFT JOIN a ON a.session_id = s.session_id
+"""
+
+
+def gifter_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders of each month and how many of them send again the next month.
+
+    Transactions are reduced to distinct (sender, month) pairs, and each
+    pair looks up the sender's pair of the following month with an equi-join,
+    so a heavy sender contributes one row per month.  The last month holding
+    any gift is left out, since its next month is unseen.
+    """
+    sender_months = _txns(spark, data_dir).select("sender_id", month_index("sent_at").alias("_m")).distinct()
+    last_month = sender_months.agg(F.max("_m")).scalar()
+    following = sender_months.select("sender_id", (F.col("_m") - 1).alias("_m"), F.lit(True).alias("_again"))
+    return (sender_months.filter(F.col("_m") != last_month)
+            .join(following, ["sender_id", "_m"], "left")
+            .groupBy("_m")
+            .agg(F.count(F.lit(1)).alias("n_senders"), F.count("_again").alias("n_retained"))
+            .select(month_label("_m").alias("month"), "n_senders", "n_retained",
+                    (F.col("n_retained") / F.col("n_senders")).alias("retention")))
+
+
+GIFTER_RETENTION_MONTHLY_SQL = "WITH " + TXN_CTE + """,
+sm AS (SELECT DISTINCT sender_id, strftime(sent_at, '%Y-%m') AS m FROM g),
+lastm AS (SELECT MAX(m) AS lm FROM sm),
+nx AS (SELECT sender_id, m, strftime(strptime(m || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m') AS nm FROM sm)
+SELECT nx.m AS month, COUNT(*) AS n_senders, COUNT(sm.sender_id) AS n_retained,
+       COUNT(sm.sender_id) / COUNT(*) AS retention
+FROM nx CROSS JOIN lastm LEFT JOIN sm ON sm.sender_id = nx.sender_id AND sm.m = nx.nm
+WHERE nx.m <> lastm.lm GROUP BY 1
+"""

@@ -217,3 +217,55 @@ def test_robot_activity_share_counts_each_source_once(spark, scratch):
     r = got[d2]
     assert (r.n_views, r.view_share, r.gift_coins, r.gift_share, r.paid_amount, r.paid_share) == \
         (0, None, 0, None, Decimal("0.00"), None)
+
+
+GIFT_SCHEMA = ("txn_id bigint, sender_id bigint, streamer_id bigint, session_id bigint, gift_id bigint, "
+               "quantity int, unit_coins int, channel string, sent_at timestamp_ntz")
+SESSION_SCHEMA = ("session_id bigint, streamer_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
+                  "category string, device string, title string")
+
+
+def test_session_gift_revenue_handles_unclosed_empty_and_giftless_shows(spark, scratch):
+    from sightline.plans import gifts
+    # Made-up shows and gifts for the test.
+    _write(spark, scratch, "live_sessions", [
+        (1, 7, at(0), at(120), "music", "ios", None),
+        (1, 7, at(0), at(120), "music", "ios", None),        # copy
+        (2, 7, at(200), None, "music", "ios", None),          # unclosed
+        (3, 8, at(0), at(0), "talk", "web", None),            # zero length
+        (4, 8, at(10), at(5), "talk", "web", None),           # ends before it starts, no gifts
+    ], SESSION_SCHEMA)
+    _write(spark, scratch, "gift_sends", [
+        (100, 1, 7, 1, 1, 10, 5, "room", at(1)), (100, 1, 7, 1, 1, 10, 5, "room", at(1)),   # copy
+        (101, 1, 7, 1, 1, 2, 25, "room", at(2)),
+        (102, 2, 7, 1, 1, 1, 100, "room", at(3)),
+        (103, 2, 7, 2, 1, 1, 30, "room", at(201)),
+        (104, 3, 8, 3, 1, 1, 10, "room", at(0)),
+        (105, 3, 8, None, 1, 1, 999, "profile", at(0)),        # off air
+        (106, 3, 8, 99, 1, 1, 999, "room", at(0)),             # unknown show
+    ], GIFT_SCHEMA)
+    got = {r.session_id: r for r in gifts.session_gift_revenue(spark, scratch).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert (got[1].live_hours, got[1].n_txn, got[1].n_senders, got[1].coins, got[1].coins_per_live_hour) == \
+        (2.0, 3, 2, 200, 100.0)
+    assert (got[2].live_hours, got[2].coins, got[2].coins_per_live_hour) == (None, 30, None)
+    assert (got[3].live_hours, got[3].coins, got[3].coins_per_live_hour) == (0.0, 10, None)
+    assert (got[4].live_hours, got[4].n_txn, got[4].n_senders, got[4].coins) == (None, 0, 0, 0)
+
+
+def test_gifter_retention_needs_the_very_next_month(spark, scratch):
+    from sightline.plans import gifts
+
+    def sent(txn, sender, month):
+        return (txn, sender, 7, None, 1, 1, 10, "room", dt.datetime(2026, month, 15))
+
+    # Made-up gifts for the test: sender 1 skips April, sender 2 sends every month,
+    # sender 3 only in May, the last month.
+    _write(spark, scratch, "gift_sends", [
+        sent(1, 1, 3), sent(2, 1, 3), sent(3, 1, 5),
+        sent(4, 2, 3), sent(5, 2, 4), sent(6, 2, 5),
+        sent(7, 3, 5),
+    ], GIFT_SCHEMA)
+    got = {r.month: (r.n_senders, r.n_retained, r.retention)
+           for r in gifts.gifter_retention_monthly(spark, scratch).collect()}
+    assert got == {"2026-03": (2, 1, 0.5), "2026-04": (1, 1, 1.0)}
