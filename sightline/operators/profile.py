@@ -1,51 +1,105 @@
 """Data profiling operators: column profiles, value distributions, key checks.
 
-Column profiles compute all counts of all columns in one scan and one
-aggregation, then unpivot the single result row.
+Column profiles turn every row into narrow (column, kind, value) entries,
+one per column (and one more per string column for its folded form), count
+each distinct entry with a map-side combined aggregation, and then count
+per column.  Every count of every column comes out of one scan and two
+aggregations over narrow rows; a value that fills a third of a column
+collapses to one row per map task before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.functions.columns import EDGE_WHITESPACE, fold
+from sightline.functions.columns import epoch_micros, fold
 
+RAW, FOLDED = 0, 1
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
 
+def distinct_key(c: Column, data_type: T.DataType) -> list[Column]:
+    """Three typed slots (text, whole number, floating point) that two values
+    share exactly when Spark counts them as one distinct value; all three
+    are null for a null value.
 
-def _unpivot(stats: DataFrame, names: list[str], metrics: list[str]) -> DataFrame:
-    """One-row ``stats`` with columns ``{i}__{metric}`` -> one row per column name."""
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_name"),
-                 *[F.col(f"{i}__{m}").cast("bigint").alias(m) for m in metrics])
-        for i, name in enumerate(names)]))
-    return stats.select(rows.alias("_r")).select("_r.*")
+    Integers, booleans, dates and timestamps become exact longs (timestamps
+    as microseconds since the epoch, without any time zone), floating point
+    values a double with -0.0 folded into 0.0, and the rest a text form
+    (binary in hex, nested values as JSON), so common columns are never
+    formatted as text.
+    """
+    text, whole, real = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    if isinstance(data_type, T.StringType):
+        text = c
+    elif isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
+        whole = c.cast("bigint")
+    elif isinstance(data_type, T.DateType):
+        whole = F.unix_date(c).cast("bigint")
+    elif isinstance(data_type, T.TimestampNTZType):
+        whole = epoch_micros(c)
+    elif isinstance(data_type, T.TimestampType):
+        whole = F.unix_micros(c)
+    elif isinstance(data_type, (T.FloatType, T.DoubleType)):
+        real = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    elif isinstance(data_type, T.BinaryType):
+        text = F.hex(c)
+    elif isinstance(data_type, (T.ArrayType, T.StructType, T.MapType)):
+        text = F.to_json(c)
+    else:
+        text = c.cast("string")
+    return [text.alias("s"), whole.alias("l"), real.alias("d")]
+
+
+def _column_counts(df: DataFrame, with_folded: bool) -> DataFrame:
+    """Per column index ``i``: rows, nulls, distinct non-null values, and for
+    the folded forms of string columns their distinct values and how many
+    are empty (empty after trimming)."""
+    entries = []
+    for i, field in enumerate(df.schema.fields):
+        c = F.col(f"`{field.name}`")
+        entries.append(F.struct(F.lit(i).alias("i"), F.lit(RAW).alias("kind"), *distinct_key(c, field.dataType)))
+        if with_folded and isinstance(field.dataType, T.StringType):
+            entries.append(F.struct(F.lit(i).alias("i"), F.lit(FOLDED).alias("kind"),
+                                    *distinct_key(fold(c), T.StringType())))
+    per_value = (df.select(F.inline(F.array(*entries)))
+                 .groupBy("i", "kind", "s", "l", "d").agg(F.count(F.lit(1)).alias("_n")))
+    raw, folded, n = F.col("kind") == RAW, F.col("kind") == FOLDED, F.col("_n")
+    present = F.col("s").isNotNull() | F.col("l").isNotNull() | F.col("d").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    return per_value.groupBy("i").agg(
+        F.coalesce(F.sum(F.when(raw, n)), zero).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(raw & ~present, n)), zero).cast("bigint").alias("n_null"),
+        F.count(F.when(raw & present, 1)).alias("n_distinct"),
+        F.count(F.when(folded & present, 1)).alias("_folded"),
+        F.coalesce(F.sum(F.when(folded & (F.col("s") == ""), n)), zero).cast("bigint").alias("_empty"))
+
+
+def _columns_of(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: index, name and whether it holds strings."""
+    rows = [(i, f.name, isinstance(f.dataType, T.StringType)) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "i int, column_name string, is_string boolean")
+
+
+def _profile(df: DataFrame, with_folded: bool) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+    n_distinct = F.coalesce("n_distinct", zero)
+    columns = [F.coalesce("n_rows", zero).alias("n_rows"), F.coalesce("n_null", zero).alias("n_null"),
+               n_distinct.alias("n_distinct")]
+    if with_folded:
+        columns += [F.when(F.col("is_string"), F.coalesce("_folded", zero)).otherwise(n_distinct)
+                    .alias("n_distinct_folded"),
+                    F.coalesce("_empty", zero).alias("n_empty")]
+    return (_columns_of(df).join(_column_counts(df, with_folded), "i", "left")
+            .orderBy("i").select("column_name", *columns))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: n_rows, n_null, n_distinct (non-null, exact comparison).
-
-    One scan computes every count; Spark evaluates the distinct counts of all
-    columns in a single expand-and-aggregate whose first step combines
-    repeated values map-side, then the one-row result is unpivoted.
-    """
-    names = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(names):
-        c = F.col(f"`{name}`")
-        aggs += [F.count(c).alias(f"{i}__nonnull"), F.count_distinct(c).alias(f"{i}__n_distinct")]
-    stats = df.agg(*aggs)
-    for i in range(len(names)):
-        stats = (stats.withColumn(f"{i}__n_rows", F.col("_rows"))
-                 .withColumn(f"{i}__n_null", F.col("_rows") - F.col(f"{i}__nonnull")))
-    return _unpivot(stats, names, ["n_rows", "n_null", "n_distinct"])
+    """One row per column: n_rows, n_null, n_distinct (non-null, exact comparison)."""
+    return _profile(df, with_folded=False)
 
 
 def folded_column_profile(df: DataFrame) -> DataFrame:
@@ -55,24 +109,7 @@ def folded_column_profile(df: DataFrame) -> DataFrame:
     string columns (equal to n_distinct otherwise); n_empty counts string
     values that are empty after trimming.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    names = []
-    for i, field in enumerate(df.schema.fields):
-        names.append(field.name)
-        c = F.col(f"`{field.name}`")
-        is_string = isinstance(field.dataType, T.StringType)
-        aggs += [F.count(c).alias(f"{i}__nonnull"), F.count_distinct(c).alias(f"{i}__n_distinct")]
-        if is_string:
-            aggs += [F.count_distinct(fold(c)).alias(f"{i}__n_distinct_folded"),
-                     F.count(F.when(F.btrim(c, F.lit(EDGE_WHITESPACE)) == "", 1)).alias(f"{i}__n_empty")]
-    stats = df.agg(*aggs)
-    for i, field in enumerate(df.schema.fields):
-        stats = (stats.withColumn(f"{i}__n_rows", F.col("_rows"))
-                 .withColumn(f"{i}__n_null", F.col("_rows") - F.col(f"{i}__nonnull")))
-        if not isinstance(field.dataType, T.StringType):
-            stats = (stats.withColumn(f"{i}__n_distinct_folded", F.col(f"{i}__n_distinct"))
-                     .withColumn(f"{i}__n_empty", F.lit(0)))
-    return _unpivot(stats, names, ["n_rows", "n_null", "n_distinct", "n_distinct_folded", "n_empty"])
+    return _profile(df, with_folded=True)
 
 
 def value_distribution(df: DataFrame, column: str) -> DataFrame:

@@ -184,3 +184,26 @@ def test_covered_seconds_merge_overlaps_per_hour(spark):
             hour = int((t - epoch).total_seconds() // 3600)
             expected[(g, hour)] = expected.get((g, hour), 0) + 1.0
     assert got == expected
+
+
+def test_column_profile_distinct_counts_match_spark_for_every_type(spark):
+    import datetime as dt
+    from decimal import Decimal
+    schema = ("f double, t timestamp_ntz, d date, b binary, a array<string>, m decimal(10,2), "
+              "flag boolean, s string, nothing int")
+    t0 = dt.datetime(2026, 3, 29, 2, 30)
+    rows = [
+        (0.0, t0, dt.date(2026, 1, 1), b"\x00\xff", ["a, b"], Decimal("1.50"), True, "x", None),
+        (-0.0, t0 + dt.timedelta(microseconds=1), dt.date(2026, 1, 1), b"\x00\xff", ["a", "b"],
+         Decimal("1.5"), False, "x", None),
+        (float("nan"), t0, dt.date(1969, 12, 31), b"\xff", None, None, None, None, None),
+        (float("nan"), None, None, None, ["a", "b"], Decimal("-0.01"), True, "", None),
+        (None, t0 - dt.timedelta(days=30000), dt.date(2026, 1, 2), b"", [], Decimal("0"), None, "X", None),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = {r.column_name: (r.n_rows, r.n_null, r.n_distinct) for r in profile.column_profile(df).collect()}
+    expected = {c: (5, 5 - n_nonnull, n_distinct) for c, n_nonnull, n_distinct in
+                [(c, df.filter(F.col(c).isNotNull()).count(), df.agg(F.count_distinct(c)).first()[0])
+                 for c in df.columns]}
+    assert got == expected
+    assert got["f"][2] == 2 and got["a"][2] == 3 and got["nothing"] == (5, 5, 0)
