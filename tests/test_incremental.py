@@ -163,3 +163,23 @@ def test_gift_ledger_lists_unknown_gifts(spark, scratch):
     catalog = {r.gift_id for r in read_table(spark, ODD, "gift_catalog").collect()}
     sent = {r.gift_id for r in read_table(spark, ODD, "gift_sends").select("gift_id").distinct().collect()}
     assert unknown == sent - catalog
+
+
+def test_partitioned_write_splits_a_hot_partition_and_keeps_every_row(spark, scratch):
+    import glob
+    from sightline.sources.sinks import write_replacing_partitions
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1m")
+    try:
+        n = 2_000_000
+        day = F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 3).cast("string"))
+        df = spark.range(n).select(day.alias("day"), (F.col("id") * 7).alias("v"))
+        out = os.path.join(scratch, "t")
+        write_replacing_partitions(df, out, ["day"])
+    finally:
+        spark.conf.set(key, before)
+    assert len(glob.glob(os.path.join(out, "day=hot", "*.parquet"))) > 1
+    written = spark.read.parquet(out)
+    assert written.count() == n
+    assert written.agg(F.sum("v")).first()[0] == 7 * n * (n - 1) // 2
