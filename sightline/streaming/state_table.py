@@ -9,6 +9,12 @@ so the merged result does not depend on batch order and a batch applied
 twice changes nothing.  With Structured Streaming ``foreachBatch``, a batch
 re-run after a failure reuses its batch id, so a restart neither loses nor
 doubles rows.
+
+Reads merge every batch written so far, so a long-lived table is compacted
+from time to time: ``compact`` writes the merged state of all batches into a
+new state table as one batch, under an id that no stream produces, and later
+batches go on into the new table.  The old table is left in place for the
+caller to retire once no reader uses it.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+# Batch id of a compacted snapshot; streams number their batches from 0.
+COMPACTED_BATCH = -1
 
 
 def write_batch(state: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -35,6 +43,18 @@ def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop(BATCH_COLUMN)
 
 
+def compact(spark: SparkSession, table_dir: str, out_dir: str,
+            merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write the merged state of every batch of ``table_dir`` into the new
+    state table ``out_dir`` as one snapshot batch.
+
+    ``merge`` must return state rows of the same shape as its input (all
+    merge functions here do), so the snapshot merges with later batches
+    exactly as the batches it replaces would.
+    """
+    write_batch(merge(read_state(spark, table_dir)), out_dir, COMPACTED_BATCH)
+
+
 def batch_writer(table_dir: str, fold: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function that folds each micro-batch and writes it."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -28,6 +28,11 @@ def read_recharge_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     return current_orders_from_state(merge_order_states(state_table.read_state(spark, table_dir)))
 
 
+def compact_recharge_orders(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Compact the order table into ``out_dir`` (one merged row per order)."""
+    state_table.compact(spark, table_dir, out_dir, merge_order_states)
+
+
 def stream_recharge_orders(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Upsert status-log files arriving in ``source_dir`` into the order table."""
@@ -63,6 +68,11 @@ def read_follow_edges(spark: SparkSession, table_dir: str) -> DataFrame:
     return follow_edges_of(state_table.read_state(spark, table_dir))
 
 
+def compact_follow_edges(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Compact the edge table into ``out_dir`` (only the actions that still decide an edge)."""
+    state_table.compact(spark, table_dir, out_dir, reduce_follow_actions)
+
+
 def stream_follow_edges(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     return state_table.start_stream(spark, source_dir, FOLLOWS, table_dir, checkpoint_dir,
@@ -81,6 +91,11 @@ def read_viewings(spark: SparkSession, table_dir: str) -> DataFrame:
     return views_from_state(merge_view_states(state_table.read_state(spark, table_dir)))
 
 
+def compact_viewings(spark: SparkSession, table_dir: str, out_dir: str) -> None:
+    """Compact the viewing table into ``out_dir`` (one merged state row per viewing)."""
+    state_table.compact(spark, table_dir, out_dir, merge_view_states)
+
+
 def stream_viewings(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     return state_table.start_stream(spark, source_dir, WATCH_LOGS, table_dir, checkpoint_dir,

@@ -183,3 +183,25 @@ def test_partitioned_write_splits_a_hot_partition_and_keeps_every_row(spark, scr
     written = spark.read.parquet(out)
     assert written.count() == n
     assert written.agg(F.sum("v")).first()[0] == 7 * n * (n - 1) // 2
+
+
+def test_compacted_tables_read_the_same_and_keep_merging(spark, scratch):
+    cases = [
+        ("recharges", tables.upsert_recharge_batch, tables.read_recharge_orders, tables.compact_recharge_orders,
+         recharge.current_orders_of),
+        ("follows", tables.merge_follow_batch, tables.read_follow_edges, tables.compact_follow_edges,
+         follows.follow_edges_of),
+        ("watch_logs", tables.update_viewing_batch, tables.read_viewings, tables.compact_viewings,
+         watch.watch_views_of),
+    ]
+    for name, apply_batch, read, compact, whole in cases:
+        rows = read_table(spark, ODD, name)
+        parts = rows.randomSplit([1.0, 1.0, 1.0], seed=11)
+        old_dir, new_dir = os.path.join(scratch, name, "v1"), os.path.join(scratch, name, "v2")
+        for batch_id, part in enumerate(parts[:2]):
+            apply_batch(part, old_dir, batch_id)
+        compact(spark, old_dir, new_dir)
+        assert _rows(read(spark, new_dir)) == _rows(read(spark, old_dir)), name
+        apply_batch(parts[2], new_dir, 2)
+        apply_batch(parts[1], new_dir, 1)      # a replayed batch merges without doubling
+        assert _rows(read(spark, new_dir)) == _rows(whole(rows)), name
