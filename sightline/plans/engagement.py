@@ -265,6 +265,54 @@ FROM x
 """
 
 
+def monthly_engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: logged-in viewers, gift senders and payers, and how they
+    overlap (viewers who gifted, viewers who paid, users doing all three).
+
+    Each source becomes distinct (user, month) rows carrying one flag; the
+    flags are combined per (user, month) by one map-side combined
+    aggregation and counted per month, so no source is joined to another.
+    Payers are users with a paid coin purchase, by month of payment.
+    """
+    def flagged(df: DataFrame, user: str, ts: str, flag: str) -> DataFrame:
+        return df.filter(F.col(user).isNotNull()).select(
+            F.col(user).alias("user_id"), month_of(ts).alias("month"),
+            *[F.lit(f == flag).alias(f) for f in ("_v", "_g", "_p")])
+
+    viewers = flagged(read_table(spark, data_dir, "watch_logs"), "user_id", "event_at", "_v")
+    gifters = flagged(read_table(spark, data_dir, "gift_sends"), "sender_id", "sent_at", "_g")
+    payers = flagged(current_orders_of(read_table(spark, data_dir, "recharges"))
+                     .filter(F.col("paid_at").isNotNull()), "user_id", "paid_at", "_p")
+    per_user = (reduce(DataFrame.unionByName, [viewers, gifters, payers])
+                .groupBy("user_id", "month")
+                .agg(*[F.bool_or(f).alias(f) for f in ("_v", "_g", "_p")]))
+    v, g, p = F.col("_v"), F.col("_g"), F.col("_p")
+    return per_user.groupBy("month").agg(
+        F.count(F.when(v, 1)).alias("n_viewers"),
+        F.count(F.when(g, 1)).alias("n_gifters"),
+        F.count(F.when(p, 1)).alias("n_payers"),
+        F.count(F.when(v & g, 1)).alias("n_viewers_gifted"),
+        F.count(F.when(v & p, 1)).alias("n_viewers_paid"),
+        F.count(F.when(v & g & p, 1)).alias("n_all_three"))
+
+
+MONTHLY_ENGAGEMENT_FUNNEL_SQL = "WITH " + ORDERS_CTE + """,
+v AS (SELECT DISTINCT user_id, strftime(event_at, '%Y-%m') AS month FROM watch_logs WHERE user_id IS NOT NULL),
+g AS (SELECT DISTINCT sender_id AS user_id, strftime(sent_at, '%Y-%m') AS month FROM gift_sends),
+p AS (SELECT DISTINCT user_id, strftime(paid_at, '%Y-%m') AS month FROM orders_now
+      WHERE paid_at IS NOT NULL AND user_id IS NOT NULL),
+u AS (SELECT user_id, month FROM v UNION SELECT user_id, month FROM g UNION SELECT user_id, month FROM p),
+x AS (SELECT u.month, v.user_id IS NOT NULL AS iv, g.user_id IS NOT NULL AS ig, p.user_id IS NOT NULL AS ip
+      FROM u LEFT JOIN v ON v.user_id = u.user_id AND v.month = u.month
+      LEFT JOIN g ON g.user_id = u.user_id AND g.month = u.month
+      LEFT JOIN p ON p.user_id = u.user_id AND p.month = u.month)
+SELECT month, COUNT(*) FILTER (WHERE iv) AS n_viewers, COUNT(*) FILTER (WHERE ig) AS n_gifters,
+       COUNT(*) FILTER (WHERE ip) AS n_payers, COUNT(*) FILTER (WHERE iv AND ig) AS n_viewers_gifted,
+       COUNT(*) FILTER (WHERE iv AND ip) AS n_viewers_paid, COUNT(*) FILTER (WHERE iv AND ig AND ip) AS n_all_three
+FROM x GROUP BY 1
+"""
+
+
 def watch_to_gift_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per show with logged-in viewers: viewers who gifted during it, and gifters never seen watching.
 

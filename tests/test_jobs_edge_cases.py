@@ -269,3 +269,29 @@ def test_gifter_retention_needs_the_very_next_month(spark, scratch):
     got = {r.month: (r.n_senders, r.n_retained, r.retention)
            for r in gifts.gifter_retention_monthly(spark, scratch).collect()}
     assert got == {"2026-03": (2, 1, 0.5), "2026-04": (1, 1, 1.0)}
+
+
+def test_engagement_funnel_combines_flags_per_user_and_month(spark, scratch):
+    from sightline.plans import engagement
+    april = dt.datetime(2026, 4, 2)
+    # Made-up activity for the test: user 1 watches, gifts and pays in March; user 2 watches in
+    # March and gifts in April; user 3 pays without watching; a guest watches.
+    _write(spark, scratch, "watch_logs", [
+        (1, "enter", 1, "d1", 7, 1, at(0), at(0), "ios", None),
+        (1, "leave", 1, "d1", 7, 1, at(5), at(5), "ios", None),
+        (2, "enter", 2, "d2", 7, 1, at(0), at(0), "ios", None),
+        (3, "enter", None, "d3", 7, 1, at(0), at(0), "web", None),
+    ], WATCH_SCHEMA)
+    _write(spark, scratch, "gift_sends", [
+        (100, 1, 7, 1, 1, 1, 10, "room", at(1)), (101, 1, 7, 1, 1, 1, 10, "room", at(2)),
+        (102, 2, 7, None, 1, 1, 10, "room", april),
+    ], GIFT_SCHEMA)
+    _write(spark, scratch, "recharges", [
+        ("A", 1, "paid", Decimal("6.00"), 60, "card", "ios", at(3)),
+        ("B", 3, "created", Decimal("6.00"), 60, "card", "ios", at(3)),
+        ("B", 3, "paid", Decimal("6.00"), 60, "card", "ios", at(4)),
+        ("C", 2, "created", Decimal("9.00"), 90, "card", "ios", at(4)),            # never paid
+    ], "order_no string, user_id bigint, status string, amount decimal(12,2), coins bigint, "
+       "pay_channel string, platform string, status_at timestamp_ntz")
+    got = {r.month: tuple(r)[1:] for r in engagement.monthly_engagement_funnel(spark, scratch).collect()}
+    assert got == {"2026-03": (2, 1, 2, 1, 1, 1), "2026-04": (0, 1, 0, 0, 0, 0)}
