@@ -129,34 +129,32 @@ def activity_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch events, gift transactions and coins, and recharge rows per account
     type, with guests and users missing from accounts as their own types.
 
-    Each activity table is first counted per user (map-side combined), so
-    the join with accounts moves one row per user and table.
+    Each activity table is first counted per user (map-side combined); the
+    per-user counts of all tables are summed into one row per user and meet
+    the accounts in a single full outer join, so accounts are read once and
+    every join input holds one row per user.
     """
-    types = read_table(spark, data_dir, "accounts").select("user_id", "account_type")
-    watch = (read_table(spark, data_dir, "watch_logs").distinct()
-             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_watch_events")))
-    gifts = (transactions_of(read_table(spark, data_dir, "gift_sends"))
-             .groupBy(F.col("sender_id").alias("user_id"))
-             .agg(F.count(F.lit(1)).alias("n_gift_txn"), F.sum("coins").alias("gift_coins")))
-    recharges = (read_table(spark, data_dir, "recharges").distinct()
-                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_recharge_rows")))
     metrics = ["n_watch_events", "n_gift_txn", "n_recharge_rows", "gift_coins"]
 
-    def typed(per_user: DataFrame) -> DataFrame:
-        matched = types.withColumnRenamed("user_id", "_uid").withColumn("_known", F.lit(True))
-        j = per_user.join(matched, per_user["user_id"].eqNullSafe(matched["_uid"]), "left")
-        kind = (F.when(F.col("user_id").isNull(), "guest")
-                .when(F.col("_known").isNull(), "unknown").otherwise(F.col("account_type")))
-        return j.select(kind.alias("account_type"),
-                        *[(F.col(m) if m in per_user.columns else _zero()).alias(m) for m in metrics],
-                        _zero().alias("n_accounts"))
-
-    accounts = types.groupBy("account_type").agg(F.count(F.lit(1)).alias("n_accounts")).select(
-        "account_type", *[_zero().alias(m) for m in metrics], "n_accounts")
-    parts = [accounts, typed(watch), typed(gifts), typed(recharges)]
-    combined = reduce(DataFrame.unionByName, parts)
-    return combined.groupBy("account_type").agg(
-        F.sum("n_accounts").cast("bigint").alias("n_accounts"),
+    def per_user(df: DataFrame, user: str, **aggs: F.Column) -> DataFrame:
+        counted = df.groupBy(F.col(user).alias("user_id")).agg(*[c.alias(m) for m, c in aggs.items()])
+        return counted.select("user_id", *[(F.col(m) if m in aggs else _zero()).alias(m) for m in metrics])
+
+    watch = per_user(read_table(spark, data_dir, "watch_logs").distinct(), "user_id",
+                     n_watch_events=F.count(F.lit(1)))
+    gifts = per_user(transactions_of(read_table(spark, data_dir, "gift_sends")), "sender_id",
+                     n_gift_txn=F.count(F.lit(1)), gift_coins=F.sum("coins"))
+    recharges = per_user(read_table(spark, data_dir, "recharges").distinct(), "user_id",
+                         n_recharge_rows=F.count(F.lit(1)))
+    activity = (reduce(DataFrame.unionByName, [watch, gifts, recharges])
+                .groupBy("user_id").agg(*[F.sum(m).alias(m) for m in metrics]))
+    accounts = read_table(spark, data_dir, "accounts").select(
+        F.col("user_id").alias("_uid"), "account_type", F.lit(1).alias("_account"))
+    joined = activity.join(accounts, activity["user_id"] == accounts["_uid"], "full_outer")
+    kind = (F.when(F.col("_uid").isNotNull(), F.col("account_type"))
+            .when(F.col("user_id").isNull(), "guest").otherwise("unknown"))
+    return joined.groupBy(kind.alias("account_type")).agg(
+        F.count("_account").alias("n_accounts"),
         *[F.coalesce(F.sum(m), _zero()).cast("bigint").alias(m) for m in metrics])
 
 
