@@ -398,8 +398,10 @@ def gifter_retention_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     so a heavy sender contributes one row per month.  The last month holding
     any gift is left out, since its next month is unseen.
     """
-    sender_months = _txns(spark, data_dir).select("sender_id", month_index("sent_at").alias("_m")).distinct()
-    last_month = sender_months.agg(F.max("_m")).scalar()
+    raw = read_table(spark, data_dir, "gift_sends")
+    sender_months = transactions_of(raw).select("sender_id", month_index("sent_at").alias("_m")).distinct()
+    # Copies do not change a maximum, so the last month comes from the raw rows.
+    last_month = raw.agg(F.max(month_index("sent_at"))).scalar()
     following = sender_months.select("sender_id", (F.col("_m") - 1).alias("_m"), F.lit(True).alias("_again"))
     return (sender_months.filter(F.col("_m") != last_month)
             .join(following, ["sender_id", "_m"], "left")

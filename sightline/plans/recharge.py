@@ -376,7 +376,10 @@ def churned_payers(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("user_id", month_index("event_at").alias("_m"))
               .unionByName(payers).distinct()
               .select("user_id", (F.col("_m") - 1).alias("_m"), F.lit(True).alias("_next_active")))
-    last_month = (paid.select(month_index("paid_at").alias("_m"))
+    # An order's paid time is its one paid status row (copies are equal), so the
+    # last month comes straight from the raw status rows, without merging orders.
+    raw_paid = read_table(spark, data_dir, "recharges").filter(F.col("status") == "paid")
+    last_month = (raw_paid.select(month_index("status_at").alias("_m"))
                   .unionByName(logs.select(month_index("event_at").alias("_m")))
                   .agg(F.max("_m")).scalar())
     return (payers.filter(F.col("_m") != last_month)
