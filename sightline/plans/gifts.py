@@ -420,3 +420,53 @@ SELECT nx.m AS month, COUNT(*) AS n_senders, COUNT(sm.sender_id) AS n_retained,
 FROM nx CROSS JOIN lastm LEFT JOIN sm ON sm.sender_id = nx.sender_id AND sm.m = nx.nm
 WHERE nx.m <> lastm.lm GROUP BY 1
 """
+
+
+# Lower bounds (in coins spent per month) of the spender tiers after the first.
+SPENDER_TIER_BOUNDS = (100, 1000, 10000, 100000)
+
+
+def _tier_labels(bounds: tuple[int, ...]) -> list[tuple[int, str]]:
+    """(lower bound, label) per tier: '0-99', '100-999', ..., '100000+'."""
+    lows = (0, *bounds)
+    return [(lo, f"{lo}-{hi - 1}" if hi else f"{lo}+") for lo, hi in zip(lows, (*bounds, None))]
+
+
+def spender_tiers_monthly(spark: SparkSession, data_dir: str,
+                          bounds: tuple[int, ...] = SPENDER_TIER_BOUNDS) -> DataFrame:
+    """Senders and coins per month and spending tier (coins a sender spent on
+    gifts in the month), with the tier's share of the month's coins.
+
+    Coins are summed per (sender, month) with a map-side combined
+    aggregation, so a heavy sender becomes one row per month before the
+    tiers are counted; the share divides by a month total taken over the
+    few tier rows.
+    """
+    per_sender = _txns(spark, data_dir).groupBy("sender_id", month_of("sent_at").alias("month")).agg(
+        F.sum("coins").alias("_coins"))
+    tiers = _tier_labels(bounds)
+    order = F.lit(0)
+    label = F.lit(tiers[0][1])
+    for k, (low, name) in enumerate(tiers[1:], start=1):
+        order = F.when(F.col("_coins") >= low, F.lit(k)).otherwise(order)
+        label = F.when(F.col("_coins") >= low, F.lit(name)).otherwise(label)
+    counted = per_sender.groupBy("month", order.alias("tier_no"), label.alias("tier")).agg(
+        F.count(F.lit(1)).alias("n_senders"), F.sum("_coins").alias("coins"))
+    month_total = F.sum("coins").over(Window.partitionBy("month"))
+    return counted.select("month", F.col("tier_no").cast("int").alias("tier_no"), "tier", "n_senders", "coins",
+                          F.try_divide(F.col("coins").cast("double"), month_total.cast("double"))
+                          .alias("coin_share"))
+
+
+SPENDER_TIERS_MONTHLY_SQL = "WITH " + TXN_CTE + """,
+s AS (SELECT sender_id, strftime(sent_at, '%Y-%m') AS month, SUM(coins) AS c FROM g GROUP BY 1, 2),
+t AS (SELECT month, c,
+             CASE WHEN c >= 100000 THEN 4 WHEN c >= 10000 THEN 3 WHEN c >= 1000 THEN 2 WHEN c >= 100 THEN 1
+                  ELSE 0 END AS tier_no FROM s)
+SELECT month, CAST(tier_no AS INTEGER) AS tier_no,
+       CASE tier_no WHEN 0 THEN '0-99' WHEN 1 THEN '100-999' WHEN 2 THEN '1000-9999' WHEN 3 THEN '10000-99999'
+                    ELSE '100000+' END AS tier,
+       COUNT(*) AS n_senders, CAST(SUM(c) AS BIGINT) AS coins,
+       CAST(SUM(c) AS DOUBLE) / NULLIF(CAST(SUM(SUM(c)) OVER (PARTITION BY month) AS DOUBLE), 0) AS coin_share
+FROM t GROUP BY month, tier_no
+"""

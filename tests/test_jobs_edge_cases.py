@@ -295,3 +295,23 @@ def test_engagement_funnel_combines_flags_per_user_and_month(spark, scratch):
        "pay_channel string, platform string, status_at timestamp_ntz")
     got = {r.month: tuple(r)[1:] for r in engagement.monthly_engagement_funnel(spark, scratch).collect()}
     assert got == {"2026-03": (2, 1, 2, 1, 1, 1), "2026-04": (0, 1, 0, 0, 0, 0)}
+
+
+def test_spender_tiers_cut_at_lower_bounds_and_free_months(spark, scratch):
+    from sightline.plans import gifts
+
+    def sent(txn, sender, coins, month):
+        return (txn, sender, 7, None, 1, 1, coins, "room", dt.datetime(2026, month, 10))
+
+    # Made-up gifts for the test: senders at 99, 100 (two sends), 999 and 1000 coins in March,
+    # and only free gifts in April.
+    _write(spark, scratch, "gift_sends", [
+        sent(1, 1, 99, 3), sent(2, 2, 60, 3), sent(3, 2, 40, 3), sent(3, 2, 40, 3),
+        sent(4, 3, 999, 3), sent(5, 4, 1000, 3), sent(6, 5, 0, 4), sent(7, 6, 0, 4),
+    ], GIFT_SCHEMA)
+    got = {(r.month, r.tier): (r.tier_no, r.n_senders, r.coins, r.coin_share)
+           for r in gifts.spender_tiers_monthly(spark, scratch, bounds=(100, 1000)).collect()}
+    assert got == {("2026-03", "0-99"): (0, 1, 99, 99 / 2198),
+                   ("2026-03", "100-999"): (1, 2, 1099, 1099 / 2198),
+                   ("2026-03", "1000+"): (2, 1, 1000, 1000 / 2198),
+                   ("2026-04", "0-99"): (0, 2, 0, None)}
