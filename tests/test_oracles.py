@@ -37,3 +37,11 @@ def test_job_matches_sql(spark, job, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     problems = compare(job(spark, data_dir), duckdb_tables(data_dir), sql)
     assert not problems, problems
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_default_sql_report_matches_its_sql(spark, folder):
+    from sightline.plans.sql_runner import GIFT_CHANNEL_REPORT_ORACLE_SQL, run_sql_report
+    data_dir = os.path.join(data_root(), folder)
+    problems = compare(run_sql_report(spark, data_dir), duckdb_tables(data_dir), GIFT_CHANNEL_REPORT_ORACLE_SQL)
+    assert not problems, problems
