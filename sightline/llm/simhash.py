@@ -156,11 +156,11 @@ def _as_batch(links: tuple[np.ndarray, np.ndarray]):
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``rest``, ``fingerprint`` (bigint) and ``component`` for every input row.
+    """``rest``, ``fingerprint`` (bigint), ``group`` and ``component`` for every input row.
 
     ``component`` is the smallest id of any document that can be reached over
     fingerprints at most ``distance`` bits apart.  Rows without an id take part;
-    a component without any id has a null one.  Texts without words (null or
+    a component without any id has a null one; ``group`` tells all apart.  Texts without words (null or
     empty too) have the fingerprint zero and link like any other.
     """
     prints = checkpointed(fingerprints(docs, shingle_words, id_column, text_column))
@@ -169,7 +169,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     classes = classes.join(roots, classes["fingerprint"] == roots["a"], "left").select(
         "fingerprint", "smallest", F.coalesce("b", "fingerprint").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("smallest").alias("component"))
-    return prints.join(classes.join(smallest, "root").select("fingerprint", "component"), "fingerprint")
+    return prints.join(classes.join(smallest, "root").select("fingerprint", F.col("root").alias("group"), "component"),
+                       "fingerprint")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

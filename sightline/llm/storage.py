@@ -1,21 +1,29 @@
-"""Cutting lineage through the folder that the driver and all executors share."""
+"""Tables and files in the folder that Spark's driver and all executors share."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only where that is unset (a local session) does a temporary folder of this
+    machine serve.
+    """
+    context = spark.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="sightline-"))
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there.
+    """``df`` written to the shared folder and read from there.
 
     Later steps then neither recompute it nor depend on the executors that
-    made it.  The folder is ``spark.checkpoint.dir``; only where that is unset
-    (a local session) does a temporary folder of this machine serve.
+    made it.
     """
-    context = df.sparkSession.sparkContext
-    if not context._jsc.sc().getCheckpointDir().isDefined():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sightline-"))
+    shared_folder(df.sparkSession)
     return df.checkpoint()
