@@ -32,10 +32,10 @@ from sightline.sources.tables import read_table
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-# Longer words are cut between characters that no piece holds side by side.
-LONG_WORD = 4096
-INDEXED_AT_ONCE = 1 << 19
-CACHED_WORDS = 2_000_000
+# Characters of texts that are taken apart, and bytes of their words that are indexed, together.
+ENCODED_AT_ONCE = 1 << 22
+INDEXED_AT_ONCE = 1 << 18
+CACHED_WORDS = 500_000
 UNREACHED, START = -1, -2
 
 
@@ -83,7 +83,8 @@ class PieceEncoder:
         self.high = np.array([s.ljust(self.depth, b"\xff") for s in shifted], dtype=f"S{self.depth}")
         self.odd_usable = np.isin(self.usable, list(odd))
         self.fit: dict[int, bool] = {}
-        self.cache: dict[str, bytes] = {}
+        self.of_words: dict[str, bytes] = {}
+        self.of_parts: dict[str, bytes] = {}
 
     def merge(self, text: str) -> tuple[list[int], tuple[int, int] | None]:
         """Byte pair encoding step by step: the pieces of ``text`` and the two that were merged last."""
@@ -162,10 +163,9 @@ class PieceEncoder:
         by_end = np.argsort(end, kind="stable")
         return start[by_end], end[by_end], ids[by_end], odd[by_end]
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Put the ids of all ``words`` into the cache."""
-        texts = [(w if w.startswith(SPACE) else SPACE + w).encode() if not w.startswith("\0") else w[1:].encode()
-                 for w in words]
+    def _encode_parts(self, parts: list[str]) -> None:
+        """Put the ids of all ``parts`` of words into the cache."""
+        texts = [part.encode() for part in parts]
         starts, ends, ids, odd = self._occurrences(texts)
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
         stepwise = set(np.searchsorted(begins, starts[odd], side="right") - 1)
@@ -185,7 +185,7 @@ class PieceEncoder:
                 if not fitting:
                     continue
             reached[end], came[end] = piece, start
-        for number, (word, text, begin) in enumerate(zip(words, texts, begins.tolist())):
+        for number, (part, text, begin) in enumerate(zip(parts, texts, begins.tolist())):
             out: list[int] = []
             if number in stepwise:
                 characters = text.decode()
@@ -203,45 +203,53 @@ class PieceEncoder:
                         out += [self.byte_ids[b] for b in reversed(text[start - begin:at - begin])]
                     at = start
                 out.reverse()
-            self.cache[word] = array.array("i", out).tobytes()
+            self.of_parts[part] = array.array("i", out).tobytes()
 
     def words(self, text: str) -> list[str]:
         """Cache keys of a text's words: as they are after a single space, otherwise with all their spaces."""
         if not text:
             return []
-        if "  " in text or SPACE in text or text[0] == " " or "\0" in text:
+        if "  " in text or SPACE in text or text[0] == " ":
             found = WORDS.findall(SPACE + text.replace(" ", SPACE))
         else:
             found = text.split(" ")
-        if len(text) > LONG_WORD and max(map(len, found)) > LONG_WORD:
-            found = [part for word in found for part in (self._cut(word) if len(word) > LONG_WORD else [word])]
         return found
 
-    def _cut(self, word: str) -> list[str]:
+    def _parts(self, word: str) -> list[str]:
+        """A word cut between all characters that no piece holds side by side."""
         word = word if word.startswith(SPACE) else SPACE + word
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.pairs), len(word)]
-        parts, start = [], 0
-        for cut, after in zip(cuts[1:], [*cuts[2:], len(word) + LONG_WORD]):
-            if after - start > LONG_WORD:
-                parts.append(word[start:cut] if start == 0 else "\0" + word[start:cut])
-                start = cut
-        return parts
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.pairs]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text as 32-bit integers."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+        out, group, size = [], [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= ENCODED_AT_ONCE:
+                out += self._encode_group(group)
+                group, size = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
+        for cache in (self.of_words, self.of_parts, self.fit):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
         found = [self.words(t) for t in texts]
-        fresh, size = [], 0
-        for word in set().union(*found).difference(self.cache):
-            fresh.append(word)
-            size += len(word) + 4
+        fresh = {word: self._parts(word) for word in set().union(*found).difference(self.of_words)}
+        waiting, size = [], 0
+        for part in {part for parts in fresh.values() for part in parts}.difference(self.of_parts):
+            waiting.append(part)
+            size += len(part) + 3
             if size >= INDEXED_AT_ONCE:
-                self._encode_words(fresh)
-                fresh, size = [], 0
-        if fresh:
-            self._encode_words(fresh)
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype="<i4") for words in found]
+                self._encode_parts(waiting)
+                waiting, size = [], 0
+        if waiting:
+            self._encode_parts(waiting)
+        for word, parts in fresh.items():
+            self.of_words[word] = b"".join(map(self.of_parts.__getitem__, parts))
+        return [np.frombuffer(b"".join(map(self.of_words.__getitem__, words)), dtype="<i4") for words in found]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids; the mark of the first word's start is no space."""
