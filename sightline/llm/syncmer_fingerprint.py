@@ -10,7 +10,7 @@ alike as far as anchors recur at about the same position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sightline.sources.tables import read_table
@@ -72,12 +72,13 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
-def with_next_row(df: DataFrame, order: str, tie: Column, columns: list[str]) -> DataFrame:
-    """``df`` with ``next_<column>`` from the row that follows by ascending ``order``; the first follows the last.
+def beside_next_row(df: DataFrame, order: str, tie: Column) -> tuple[DataFrame, WindowSpec]:
+    """``df`` dealt out so that each row lies beside the one that follows by ascending ``order``; the first follows the last.
 
-    Rows are dealt out in blocks of neighbouring keys, and each block's first
-    rows also go to the end of the block before.  So no task sorts the table.
-    Block limits come from approximate percentiles and are a bounded list.
+    Rows go to blocks of neighbouring keys, and each block's first rows also to
+    the end of the block before, with ``_guest`` set.  So no task sorts the
+    table.  Block limits come from approximate percentiles and are a bounded
+    list.  In the returned window, the next row is the following one.
     """
     key = F.coalesce(F.col(order).cast("long"), F.lit(-(1 << 63)))
     n = df.count()
@@ -91,14 +92,13 @@ def with_next_row(df: DataFrame, order: str, tie: Column, columns: list[str]) ->
     own = block_in(firsts)
     before = F.when(own > 1, own - 1).otherwise(F.lit(len(firsts)))
     is_first = F.array_contains(F.array(*map(F.lit, firsts or [0])).cast("array<bigint>"), key)
-    placed = df.withColumn("_place", F.explode(
-        F.when(is_first, F.array(F.struct(own.alias("block"), F.lit(False).alias("guest")),
-                                 F.struct(before.alias("block"), F.lit(True).alias("guest"))))
-        .otherwise(F.array(F.struct(own.alias("block"), F.lit(False).alias("guest"))))))
-    window = Window.partitionBy("_place.block").orderBy("_place.guest", key, tie)
-    for column in columns:
-        placed = placed.withColumn(f"next_{column}", F.lead(column).over(window))
-    return placed.filter(~F.col("_place.guest")).drop("_place")
+    at_home = F.struct(own.alias("block"), F.lit(False).alias("guest"))
+    as_guest = F.struct(before.alias("block"), F.lit(True).alias("guest"))
+    placed = (df.withColumn("_place", F.explode(F.when(is_first, F.array(at_home, as_guest)).otherwise(F.array(at_home))))
+              .select(*df.columns, F.col("_place.block").alias("_block"), F.col("_place.guest").alias("_guest"),
+                      key.alias("_key"), tie.alias("_tie"))
+              .repartition("_block"))
+    return placed, Window.partitionBy("_block").orderBy("_guest", "_key", "_tie")
 
 
 def fingerprint_edited(docs: DataFrame) -> DataFrame:
@@ -109,12 +109,14 @@ def fingerprint_edited(docs: DataFrame) -> DataFrame:
     with equal ids follow each other by a hash of their texts.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = with_next_row(with_fingerprint(texts, "text", "own"), "doc_id", F.xxhash64("text"), ["text", "own"])
+    texts, in_order = beside_next_row(texts, "doc_id", F.xxhash64("text"))
+    texts = (with_fingerprint(texts, "text", "own")  # after the shuffle, which needn't carry it
+             .withColumn("next", F.lead(F.struct("text", "own")).over(in_order)).filter("not _guest"))
     changed = F.floor(F.char_length("text") / 4).cast("int")
     edited = texts.select(
-        "doc_id", F.char_length("text").cast("long").alias("n_chars"), "own", "next_own",
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), "own", F.col("next.own").alias("next_own"),
         F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - changed),
-                 F.substring(F.col("next_text"), F.lit(1), changed)).alias("edited"))
+                 F.substring(F.col("next.text"), F.lit(1), changed)).alias("edited"))
     edited = with_fingerprint(edited, "edited", "edited_own")
     return edited.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("own")).alias("fingerprint"),
