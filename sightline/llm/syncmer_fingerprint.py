@@ -88,7 +88,7 @@ def beside_next_row(df: DataFrame, order: str, tie: Column) -> tuple[DataFrame,
     def block_in(sorted_limits: list[int]) -> Column:
         return F.size(F.filter(F.array(*map(F.lit, sorted_limits)).cast("array<bigint>"), lambda x: x <= key))
 
-    firsts = sorted(r[0] for r in df.groupBy(block_in(sorted(set(limits or [])))).agg(F.min(key)).collect())
+    firsts = sorted(r[1] for r in df.groupBy(block_in(sorted(set(limits or [])))).agg(F.min(key)).collect())
     own = block_in(firsts)
     before = F.when(own > 1, own - 1).otherwise(F.lit(len(firsts)))
     is_first = F.array_contains(F.array(*map(F.lit, firsts or [0])).cast("array<bigint>"), key)
