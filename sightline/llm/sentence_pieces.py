@@ -34,29 +34,41 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Characters of texts that are taken apart, and bytes of their words that are indexed, together.
 ENCODED_AT_ONCE = 1 << 22
-INDEXED_AT_ONCE = 1 << 18
-CACHED_WORDS = 500_000
+INDEXED_AT_ONCE = 1 << 17
+CACHED_WORDS = 300_000
+ROWS_AT_ONCE = 1000
 UNREACHED, START = -1, -2
 
 
-class PieceEncoder:
-    """Ids of texts by a SentencePiece file with a BPE model, byte fallback and no normalisation."""
+class PieceDecoder:
+    """Texts of piece ids."""
 
     def __init__(self, path: str):
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
         numbers = range(model.get_piece_size())
         self.names = [model.id_to_piece(i) for i in numbers]
-        special = {i for i in numbers if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
+        self.special = {i for i in numbers if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.byte_ids = [i for i in numbers if model.is_byte(i)]  # in order of their bytes
-        self.output = [b"" if i in special else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
+        self.output = [b"" if i in self.special else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
         for byte, i in enumerate(self.byte_ids):
             self.output[i] = bytes([byte])
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of a sequence of ids; the mark of the first word's start is no space."""
+        return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+
+
+class PieceEncoder(PieceDecoder):
+    """Ids of texts by a SentencePiece file with a BPE model, byte fallback and no normalisation."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
         self.unknown = len(self.names)  # stands for a character that no piece is
-        ordinary = [i for i in numbers if i not in special and not model.is_byte(i)]
+        ordinary = [i for i in range(self.unknown) if i not in self.special and not self.model.is_byte(i)]
         self.id_of = {self.names[i]: i for i in ordinary}
-        scores = {i: model.get_score(i) for i in ordinary}
+        scores = {i: self.model.get_score(i) for i in ordinary}
         self.rank = {i: -scores[i] if len(self.names[i]) > 1 else -1.0 for i in ordinary}  # low ranks merge first
         self.rank[self.unknown] = -1.0
         self.pairs = {n[i:i + 2] for n in self.id_of for i in range(len(n) - 1)}
@@ -251,10 +263,6 @@ class PieceEncoder:
             self.of_words[word] = b"".join(map(self.of_parts.__getitem__, parts))
         return [np.frombuffer(b"".join(map(self.of_words.__getitem__, words)), dtype="<i4") for words in found]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of ids; the mark of the first word's start is no space."""
-        return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
-
 
 @functools.lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
@@ -262,13 +270,18 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+@functools.lru_cache(maxsize=2)
+def piece_decoder(path: str) -> PieceDecoder:
+    return PieceDecoder(path)
+
+
 def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``rest`` (the other input columns) and ``ids`` (array<int>) for every input row; a null or empty text has none."""
     rows = keyed(docs, id_column, text_column, keep_all=True).select("text", "rest")
 
     def encoded(batches):
         encoder = piece_encoder(model_path)
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             ids = encoder.encode(batch.column("text").to_pylist())
             offsets = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
             values = np.concatenate([np.array([], dtype="<i4"), *ids])
@@ -281,9 +294,9 @@ def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id"
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` (rest, ids) with the decoded ``text``."""
     def decoded(batches):
-        encoder = piece_encoder(model_path)
+        decoder = piece_decoder(model_path)
         for batch in batches:
-            texts = [encoder.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in batch.column("ids")]
+            texts = [decoder.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("rest"), batch.column("ids"), pa.array(texts, pa.string())],
                                              ["rest", "ids", "text"])
 
