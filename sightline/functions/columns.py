@@ -1,7 +1,8 @@
 """Column helpers.
 
 Timestamps are ``timestamp_ntz`` (wall-clock, no zone).  Every helper here
-stays zone-free: durations use ``timestamp_diff`` and calendar parts go
+stays zone-free: durations come from subtraction, because ``timestamp_diff``
+reads both sides in the session zone, and calendar parts go
 through ``DATE``, never through a session-zone ``timestamp``, so results do
 not shift with ``spark.sql.session.timeZone`` or daylight-saving gaps.
 """
@@ -30,11 +31,13 @@ def epoch() -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", epoch(), _col(ts))
+    return micros_between(epoch(), ts)
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Exact microseconds from ``start`` to ``end``."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import MICROS_PER_MINUTE, epoch_micros
+from sightline.functions.columns import MICROS_PER_MINUTE, epoch_micros, micros_between
 from sightline.operators.intervals import floor_div
 
 
@@ -30,7 +30,7 @@ def assign_visits(events: DataFrame, key: str, ts: str,
     marked = (slots.join(previous, [key, "_slot"], "left")
               .withColumn("_starts", F.when(
                   F.col("_prev_last").isNull()
-                  | (F.timestamp_diff("MICROSECOND", F.col("_prev_last"), F.col("_first")) > gap_micros),
+                  | (micros_between("_prev_last", "_first") > gap_micros),
                   1).otherwise(0)))
     numbered = marked.select(
         key, "_slot",

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, day_of, fold_or_unknown,
-    micros_between, month_of, seconds_between)
+    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, day_of,
+    fold_or_unknown, micros_between, month_of, seconds_between)
 from sightline.operators.intervals import open_at_each_hour
 from sightline.operators.sessionize import assign_visits
 from sightline.operators.topk import top_k, top_k_per_group
@@ -399,7 +399,9 @@ def viewer_favorite_streamer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's most watched streamer (ties to the lower id) and its share."""
     views = watch_views_of(_logs(spark, data_dir))
     per_pair = (views.filter(F.col("user_id").isNotNull() & F.col("watch_seconds").isNotNull())
-                .groupBy("user_id", "streamer_id").agg(F.sum("watch_seconds").alias("_ws")))
+                .groupBy("user_id", "streamer_id")
+                # Whole microseconds add up exactly, so equal watch times tie.
+                .agg(F.sum(F.round(F.col("watch_seconds") * MICROS_PER_SECOND).cast("bigint")).alias("_ws")))
     best = per_pair.groupBy("user_id").agg(
         F.max(F.struct(F.col("_ws"), (-F.col("streamer_id")).alias("_neg"),
                        F.col("streamer_id"))).alias("_best"),
@@ -407,16 +409,16 @@ def viewer_favorite_streamer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_streamers"))
     return (best.filter(F.col("_total") > 0)
             .select("user_id", F.col("_best.streamer_id").alias("streamer_id"),
-                    F.col("_best._ws").alias("watch_seconds"),
+                    (F.col("_best._ws") / MICROS_PER_SECOND).alias("watch_seconds"),
                     (F.col("_best._ws") / F.col("_total")).alias("share"), "n_streamers"))
 
 
 VIEWER_FAVORITE_STREAMER_SQL = "WITH " + WATCH_VIEWS_CTE + """,
-s AS (SELECT user_id, streamer_id, SUM(watch_seconds) AS ws FROM views
+s AS (SELECT user_id, streamer_id, SUM(CAST(round(watch_seconds * 1000000) AS BIGINT)) AS ws FROM views
       WHERE user_id IS NOT NULL AND watch_seconds IS NOT NULL GROUP BY 1, 2),
 t AS (SELECT user_id, SUM(ws) AS tot, COUNT(*) AS n FROM s GROUP BY 1),
 r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY ws DESC, streamer_id) AS rn FROM s)
-SELECT r.user_id, r.streamer_id, r.ws AS watch_seconds, r.ws / t.tot AS share, t.n AS n_streamers
+SELECT r.user_id, r.streamer_id, r.ws / 1000000 AS watch_seconds, r.ws / t.tot AS share, t.n AS n_streamers
 FROM r JOIN t ON t.user_id = r.user_id WHERE rn = 1 AND t.tot > 0
 """
 

@@ -1,9 +1,10 @@
 """A state table written one batch at a time and merged when read.
 
 Without a transactional table format, a table cannot be updated in place
-safely.  Each batch instead writes its own partition ``batch_id=<id>`` of
-per-key state rows (dynamic partition overwrite, so writing a batch id again
-replaces exactly that partition).  Readers union all partitions and merge
+safely.  Each batch instead writes its own partition ``stream=<id>/batch_id=<id>``
+of per-key state rows (dynamic partition overwrite, so writing a batch again
+replaces exactly that partition).  Several streams can feed one table: each has
+the id that its checkpoint keeps over restarts, so their batch numbers don't clash.  Readers union all partitions and merge
 rows of a key with an associative, commutative and idempotent aggregation,
 so the merged result does not depend on batch order and a batch applied
 twice changes nothing.  With Structured Streaming ``foreachBatch``, a batch
@@ -12,7 +13,7 @@ doubles rows.
 
 Reads merge every batch written so far, so a long-lived table is compacted
 from time to time: ``compact`` writes the merged state of all batches into a
-new state table as one batch, under an id that no stream produces, and later
+new state table as one batch, under a name that no stream has, and later
 batches go on into the new table.  The old table is left in place for the
 caller to retire once no reader uses it.
 """
@@ -24,23 +25,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+STREAM_COLUMN = "stream"
 BATCH_COLUMN = "batch_id"
-# Batch id of a compacted snapshot; streams number their batches from 0.
-COMPACTED_BATCH = -1
+# Stream of the batches that a caller numbers.
+BY_CALLER = "by-caller"
+COMPACTED = "compacted"
 
 
-def write_batch(state: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write (or replace) the state rows of one batch."""
-    (state.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
+def write_batch(state: DataFrame, table_dir: str, batch_id: int, stream: str = BY_CALLER) -> None:
+    """Write (or replace) the state rows of one batch of a stream."""
+    (state.withColumn(STREAM_COLUMN, F.lit(stream)).withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN)
+     .partitionBy(STREAM_COLUMN, BATCH_COLUMN)
      .parquet(table_dir))
 
 
 def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """All state rows of all batches (merge them with the table's merge function)."""
-    return spark.read.parquet(table_dir).drop(BATCH_COLUMN)
+    return spark.read.parquet(table_dir).drop(STREAM_COLUMN, BATCH_COLUMN)
 
 
 def compact(spark: SparkSession, table_dir: str, out_dir: str,
@@ -52,13 +55,16 @@ def compact(spark: SparkSession, table_dir: str, out_dir: str,
     merge functions here do), so the snapshot merges with later batches
     exactly as the batches it replaces would.
     """
-    write_batch(merge(read_state(spark, table_dir)), out_dir, COMPACTED_BATCH)
+    write_batch(merge(read_state(spark, table_dir)), out_dir, 0, COMPACTED)
 
 
 def batch_writer(table_dir: str, fold: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function that folds each micro-batch and writes it."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(fold(batch), table_dir, batch_id)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not stream:
+            raise RuntimeError("a batch of a stream has no query id")
+        write_batch(fold(batch), table_dir, batch_id, stream)
     return write
 
 

@@ -1,15 +1,12 @@
 """Streaming load of raw watch events into the clean event table.
 
-Two queries read the same source folder (files arrive in receipt order):
-one writes distinct known-action rows with late/skew flags to the clean
-table, the other writes rows with unknown actions to quarantine.  Both use
-the exactly-once Parquet file sink with their own checkpoint, so a query
-restarted after a stop resumes where it committed.  Repeated rows are
-dropped with streaming deduplication keyed on every column; a watermark on
-the receipt time (which grows with arrival) bounds the state, since copies
-of a row share their receipt time and arrive together.  Rows arriving more
-than ``arrival_slack`` behind the newest receipt time seen are treated as
-late by the watermark, so the slack must cover the source's reordering.
+Two queries read the same source folder.  One appends the distinct rows with a
+known action of each batch, with late and skew flags, to a batch-partitioned
+table; copies of a row that arrive in different batches, however far apart,
+are removed when the table is read.  So no row is too late to be kept, and the
+stream holds no state.  The other query writes rows with unknown actions to
+quarantine.  A query restarted from its checkpoint neither loses nor doubles
+rows.
 """
 
 from __future__ import annotations
@@ -17,44 +14,34 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sightline.functions.columns import MICROS_PER_DAY, epoch_micros, micros_between
-from sightline.plans.watch import ACTIONS, WATCH_COLUMNS
+from sightline.plans.watch import split_watch_events
 from sightline.sources.schemas import WATCH_LOGS
+from sightline.streaming import state_table
 
 
-def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def start_clean_watch_events(spark: SparkSession, source_dir: str, clean_dir: str, quarantine_dir: str,
+                             checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                             available_now: bool = True):
+    """Start the clean and quarantine queries; returns both handles."""
+    clean = state_table.start_stream(spark, source_dir, WATCH_LOGS, clean_dir, os.path.join(checkpoint_dir, "clean"),
+                                     lambda logs: split_watch_events(logs)[0], max_files_per_trigger, available_now)
     reader = spark.readStream.schema(WATCH_LOGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    writer = (split_watch_events(reader.parquet(source_dir))[1].writeStream.format("parquet").outputMode("append")
+              .option("path", quarantine_dir)
+              .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine")))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return clean, writer.start()
 
 
-def start_clean_watch_events(spark: SparkSession, source_dir: str, clean_dir: str, quarantine_dir: str,
-                             checkpoint_dir: str, arrival_slack: str = "1 hour",
-                             max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the clean and quarantine queries; returns both handles."""
-    src = _source(spark, source_dir, max_files_per_trigger)
-    known = F.col("action").isin(*ACTIONS)
-    delay = micros_between("event_at", "logged_at")
-    # Watermarks need an instant; the wall-clock receipt time read as UTC is
-    # one, without any zone shift.
-    arrival = F.timestamp_micros(epoch_micros("logged_at"))
-    clean = (src.filter(known).select(*WATCH_COLUMNS, arrival.alias("_arrival"))
-             .withWatermark("_arrival", arrival_slack)
-             .dropDuplicates([*WATCH_COLUMNS, "_arrival"])
-             .drop("_arrival")
-             .withColumn("is_late", F.coalesce(delay > MICROS_PER_DAY, F.lit(False)))
-             .withColumn("is_skewed", F.coalesce(F.col("event_at") > F.col("logged_at"), F.lit(False))))
-    quarantined = src.filter(~known | F.col("action").isNull())
-
-    def sink(df: DataFrame, path: str, name: str):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("path", path)
-                  .option("checkpointLocation", os.path.join(checkpoint_dir, name)))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
-
-    return sink(clean, clean_dir, "clean"), sink(quarantined, quarantine_dir, "quarantine")
+def read_clean_watch_events(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The clean watch events of all batches, each row once."""
+    return state_table.read_state(spark, clean_dir).distinct()
+
+
+def compact_clean_watch_events(spark: SparkSession, clean_dir: str, out_dir: str) -> None:
+    """Write the clean events of all batches into a new table as one batch."""
+    state_table.compact(spark, clean_dir, out_dir, DataFrame.distinct)

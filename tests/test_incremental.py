@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sightline.plans import follows, publish, recharge, watch
 from sightline.sources.tables import read_table
 from sightline.streaming import tables
-from sightline.streaming.watch_events import start_clean_watch_events
+from sightline.streaming.watch_events import read_clean_watch_events, start_clean_watch_events
 from tests.conftest import data_root
 
 ODD = os.path.join(data_root(), "odd")
@@ -49,12 +49,38 @@ def test_clean_watch_event_stream_restarts_without_loss_or_doubles(spark, scratc
         for q in start_clean_watch_events(spark, source, clean, quarantine, ckpt):
             q.awaitTermination()
     expected = watch.clean_watch_events(spark, ODD)
-    got = spark.read.parquet(clean)
+    got = read_clean_watch_events(spark, clean)
     assert got.count() == expected.count()
     assert _rows(got.select(*expected.columns)) == _rows(expected)
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_clean_watch_event_stream_keeps_rows_that_come_a_month_late(spark, scratch):
+    frame, schema = _arrow("watch_logs")
+    month = frame["logged_at"].dt.month
+    last = frame[month == month.max()]
+    parts = [last.iloc[:len(last) // 2], last.iloc[len(last) // 2:], frame[month != month.max()]]
+    source, clean, quarantine, ckpt = (os.path.join(scratch, n) for n in ("src", "clean", "quar", "ckpt"))
+    for number, part in enumerate(parts):
+        _write_chunks(frame, schema, source, [part], start=number)
+        for q in start_clean_watch_events(spark, source, clean, quarantine, ckpt):
+            q.awaitTermination()
+    expected = watch.clean_watch_events(spark, ODD)
+    assert _rows(read_clean_watch_events(spark, clean).select(*expected.columns)) == _rows(expected)
+
+
+def test_two_order_streams_feed_one_table(spark, scratch):
+    frame, schema = _arrow("recharges")
+    table_dir = os.path.join(scratch, "orders")
+    for number in range(2):
+        source = os.path.join(scratch, f"source-{number}")
+        _write_chunks(frame, schema, source, [frame.iloc[number::2]])
+        for _ in range(2):  # the second run finds nothing new
+            tables.stream_recharge_orders(spark, source, table_dir, os.path.join(scratch, f"ckpt-{number}")).awaitTermination()
+    expected = recharge.current_orders_of(read_table(spark, ODD, "recharges"))
+    assert _rows(tables.read_recharge_orders(spark, table_dir)) == _rows(expected)
+
+
 def test_recharge_upserts_are_idempotent_and_order_free(spark, scratch):
     rows = read_table(spark, ODD, "recharges")
     parts = rows.randomSplit([1.0, 1.0, 1.0], seed=7)

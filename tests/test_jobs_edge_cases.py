@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from sightline.functions.columns import micros_between
 from sightline.plans import explore, follows, recharge, watch
 from sightline.plans.sql_runner import run_sql
 from tests.conftest import data_root
@@ -40,6 +41,30 @@ def test_viewings_pair_events_with_fallbacks(spark):
     assert (views[3].watch_seconds, views[3].complete) == (None, True)
 
 
+def test_favorite_streamer_ties_go_to_the_lower_id(spark, scratch):
+    # Made-up viewings: 0.1 s and 0.2 s of streamer 5, 0.3 s of streamer 3.
+    rows = [(n, action, 1, "d", streamer, None, at(n) + dt.timedelta(microseconds=after), at(n), "ios", None)
+            for n, streamer, length in [(1, 5, 100_000), (2, 5, 200_000), (3, 3, 300_000)]
+            for action, after in [("enter", 0), ("leave", length)]]
+    spark.createDataFrame(rows, WATCH_SCHEMA).write.parquet(os.path.join(scratch, "watch_logs.parquet"))
+    (best,) = watch.viewer_favorite_streamer(spark, scratch).collect()
+    assert (best.streamer_id, best.watch_seconds, best.share) == (3, 0.3, 0.5)
+
+
+def test_durations_do_not_depend_on_the_session_time_zone(spark):
+    # In New York, 2026-03-08 has no time from 02:00 to 03:00.
+    rows = [(dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30, 0, 1)),
+            (dt.datetime(2026, 3, 8, 2, 15), dt.datetime(2026, 3, 8, 2, 45)), (at(5), at(0))]
+    times = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in times.select(micros_between("a", "b")).collect()]
+            assert got == [7_200_000_001, 1_800_000_000, -300_000_000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_follow_edges_unfollow_wins_ties_and_refollow_restarts(spark):
     schema = "user_id bigint, streamer_id bigint, action string, acted_at timestamp_ntz, source string"
     # Made-up follow actions for the test.
