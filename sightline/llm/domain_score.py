@@ -121,5 +121,5 @@ def good_document_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    differences = loss_differences(gram_counts(texts.join(good, "doc_id", "left_semi")), gram_counts(texts))
+    differences = loss_differences(gram_counts(texts.join(good.hint("merge"), "doc_id", "left_semi")), gram_counts(texts))
     return score_documents(docs, differences).select("rest.doc_id", "n_tokens", "loss_difference")
