@@ -73,10 +73,14 @@ def peak_concurrency(intervals: DataFrame, key: str, start: str, end: str) -> Da
     window over (key, minute) adds the deltas inside the minute.
     """
     valid = intervals.filter(F.col(end) >= F.col(start))
-    deltas = (valid.select(F.col(key), F.col(start).alias("_t"), F.lit(1).alias("_d"))
-              .unionByName(valid.select(F.col(key), F.col(end).alias("_t"), F.lit(-1).alias("_d")))
-              .groupBy(key, "_t").agg(F.sum("_d").alias("_d"))
-              .withColumn("_m", floor_div(epoch_micros("_t"), MICROS_PER_MINUTE)))
+    # Dealt out once by (key, minute), which serves every step but the window over minutes.
+    deltas = (valid.select(F.col(key), F.explode(F.array(
+                  F.struct(F.col(start).alias("_t"), F.lit(1).alias("_d")),
+                  F.struct(F.col(end).alias("_t"), F.lit(-1).alias("_d")))).alias("_e"))
+              .select(key, "_e.*")
+              .withColumn("_m", floor_div(epoch_micros("_t"), MICROS_PER_MINUTE))
+              .repartition(key, "_m")
+              .groupBy(key, "_m", "_t").agg(F.sum("_d").alias("_d")))
     per_minute = deltas.groupBy(key, "_m").agg(F.sum("_d").alias("_md"))
     before = per_minute.withColumn(
         "_base",

@@ -144,26 +144,6 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
         (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"), "n_key_values")
 
 
-def orphan_references(child: DataFrame, child_column: str, parent: DataFrame,
-                      parent_column: str, name: str) -> DataFrame:
-    """References of ``child_column`` that match no ``parent_column`` value.
-
-    The child side is first reduced to one row per referenced value (a
-    map-side combined count), so the join moves distinct values, not rows.
-    """
-    refs = (child.filter(F.col(child_column).isNotNull())
-                 .groupBy(F.col(child_column).alias("_ref"))
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    parents = parent.select(F.col(parent_column).alias("_ref")).distinct().withColumn("_found", F.lit(True))
-    joined = refs.join(parents, "_ref", "left")
-    orphan = F.col("_found").isNull()
-    return joined.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_refs"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_orphans"),
-        F.count(F.when(orphan, 1)).alias("n_orphan_values"),
-    ).select(F.lit(name).alias("relationship"), "n_refs", "n_orphans", "n_orphan_values")
-
-
 def orphan_reference_counts(references: DataFrame, parents: DataFrame) -> DataFrame:
     """Orphan counts for many relationships in one pass.
 

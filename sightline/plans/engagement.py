@@ -17,6 +17,7 @@ from sightline.functions.columns import day_of, fold_or_unknown, hours_between,
 from sightline.plans.gifts import TXN_CTE, transactions_of
 from sightline.plans.live import sessions_of
 from sightline.plans.recharge import ORDERS_CTE, current_orders_of
+from sightline.plans.watch import fold_sql
 from sightline.sources.tables import read_table
 
 def _zero() -> F.Column:
@@ -107,13 +108,8 @@ def channel_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("payer_rate", F.col("n_payers") / F.col("n_accounts"))
 
 
-def _fold_sql(col: str) -> str:
-    f = f"lower(trim({col}, ' ' || chr(9)))"
-    return f"CASE WHEN {f} IS NULL OR {f} = '' THEN 'unknown' ELSE {f} END"
-
-
 CHANNEL_VALUE_REPORT_SQL = "WITH " + ORDERS_CTE + f""",
-a AS (SELECT user_id, {_fold_sql('reg_channel')} AS reg_channel FROM accounts),
+a AS (SELECT user_id, {fold_sql('reg_channel')} AS reg_channel FROM accounts),
 w AS (SELECT DISTINCT user_id FROM watch_logs WHERE user_id IS NOT NULL),
 p AS (SELECT user_id, SUM(amount) AS amt FROM orders_now WHERE paid_at IS NOT NULL GROUP BY 1),
 s AS (SELECT DISTINCT sender_id AS user_id FROM gift_sends)
@@ -140,8 +136,8 @@ def activity_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = df.groupBy(F.col(user).alias("user_id")).agg(*[c.alias(m) for m, c in aggs.items()])
         return counted.select("user_id", *[(F.col(m) if m in aggs else _zero()).alias(m) for m in metrics])
 
-    watch = per_user(read_table(spark, data_dir, "watch_logs").distinct(), "user_id",
-                     n_watch_events=F.count(F.lit(1)))
+    events = read_table(spark, data_dir, "watch_logs").select("watch_id", "action", "user_id").distinct()
+    watch = per_user(events, "user_id", n_watch_events=F.count(F.lit(1)))
     gifts = per_user(transactions_of(read_table(spark, data_dir, "gift_sends")), "sender_id",
                      n_gift_txn=F.count(F.lit(1)), gift_coins=F.sum("coins"))
     recharges = per_user(read_table(spark, data_dir, "recharges").distinct(), "user_id",
@@ -199,7 +195,10 @@ def robot_activity_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     enters = (read_table(spark, data_dir, "watch_logs").filter(F.col("action") == "enter")
               .select(day_of("event_at").alias("day"), "user_id", "watch_id"))
-    per_view = (enters.join(bots, "user_id", "left")
+    # Guests skip the join, where they would all meet in one partition.
+    known = enters.filter(F.col("user_id").isNotNull()).join(bots, "user_id", "left")
+    guests = enters.filter(F.col("user_id").isNull()).withColumn("_bot", F.lit(False))
+    per_view = (known.unionByName(guests)
                 .groupBy("day", "watch_id").agg(F.max(is_bot).alias("_b")))
     views = per_view.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_views"), F.count(F.when(F.col("_b"), 1)).alias("n_bot_views"))

@@ -17,7 +17,6 @@ from sightline.functions.columns import coins, day_of, hours_between, month_inde
 from sightline.operators.selection import top_k_sum
 from sightline.operators.topk import top_k_per_group
 from sightline.plans.live import sessions_of
-from sightline.session import cut_lineage
 from sightline.sources.tables import read_table
 
 GIFT_COLUMNS = ["txn_id", "sender_id", "streamer_id", "session_id", "gift_id", "quantity",
@@ -205,13 +204,11 @@ def spender_concentration(spark: SparkSession, data_dir: str, top_percent: int =
 
     k = ceil(n_senders * top_percent / 100) grows with the data, so the top
     senders are not ranked in one window; ``top_k_sum`` selects the k-th
-    largest sender total exactly with bounded histograms instead.  The
-    per-sender totals, read by every selection round, are checkpointed to
-    the shared checkpoint folder when the session names one.
+    largest sender total exactly with bounded histograms instead.
     """
-    per_sender = cut_lineage(_txns(spark, data_dir)
-                             .groupBy(month_of("sent_at").alias("month"), "sender_id")
-                             .agg(F.sum("coins").alias("coins")))
+    per_sender = (_txns(spark, data_dir)
+                  .groupBy(month_of("sent_at").alias("month"), "sender_id")
+                  .agg(F.sum("coins").alias("coins")))
     # One group per calendar month of the data, so the per-month selection
     # state is small enough to broadcast.
     sums = top_k_sum(per_sender, ["month"], "coins",
@@ -308,11 +305,15 @@ SELECT * FROM x WHERE reason IS NOT NULL
 """
 
 
-def approx_distinct_gifters_monthly(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per streamer and month: distinct senders estimated by HyperLogLog++ and exact coins."""
+def approx_distinct_gifters_monthly(spark: SparkSession, data_dir: str, lg_size: int = 14) -> DataFrame:
+    """Per streamer and month: distinct senders estimated by sketches and exact coins.
+
+    A sketch grows with its senders up to 2^``lg_size`` entries, so the many
+    streamers with few senders cost little.
+    """
     return (_txns(spark, data_dir)
             .groupBy("streamer_id", month_of("sent_at").alias("month"))
-            .agg(F.approx_count_distinct("sender_id", rsd).alias("n_senders"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("sender_id", lg_size)).alias("n_senders"),
                  F.sum("coins").alias("coins")))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import engagement, gifts, live, recharge, watch
+from sightline.plans import engagement, follows, gifts, live, recharge, watch
 from sightline.sources.sinks import write_replacing_partitions, write_table
 from sightline.sources.tables import read_table
 
@@ -70,3 +70,17 @@ def publish_watch_views(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     result = watch.watch_views(spark, data_dir)
     write_table(result, out_dir)
     return result
+
+
+def publish_clean_watch_events(spark: SparkSession, data_dir: str, out_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write the clean events and, as a side output, the rows with an unknown action."""
+    clean, quarantined = watch.split_watch_events(read_table(spark, data_dir, "watch_logs", declared=True))
+    write_table(clean, out_dir)
+    write_table(quarantined, quarantine_dir)
+    return clean
+
+
+def publish_current_follow_edges(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    result = follows.current_follow_edges(spark, data_dir)
+    write_table(result, out_dir)
+    return result

@@ -179,7 +179,7 @@ FROM g GROUP BY 1
 
 def daily_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: distinct users, guest devices, viewings entered and distinct rows."""
-    rows = _logs(spark, data_dir).distinct()
+    rows = _logs(spark, data_dir).select("watch_id", "action", "user_id", "device_id", "event_at").distinct()
     return rows.groupBy(day_of("event_at").alias("day")).agg(
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct(F.when(F.col("user_id").isNull(), F.col("device_id"))).alias("n_guest_devices"),
@@ -312,9 +312,9 @@ FROM views WHERE user_id IS NOT NULL AND enter_at IS NOT NULL GROUP BY 1, 2
 
 def user_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each logged-in user's events split into visits at silences over ``gap_minutes``."""
-    events = _logs(spark, data_dir).filter(F.col("user_id").isNotNull()).distinct()
-    visits = assign_visits(events.select("user_id", "event_at", "streamer_id", "watch_id"),
-                           "user_id", "event_at", gap_minutes * MICROS_PER_MINUTE)
+    events = (_logs(spark, data_dir).filter(F.col("user_id").isNotNull())
+              .select("watch_id", "action", "user_id", "event_at", "streamer_id").distinct())
+    visits = assign_visits(events, "user_id", "event_at", gap_minutes * MICROS_PER_MINUTE)
     return visits.groupBy("user_id", "visit_no").agg(
         F.min("event_at").alias("visit_start"), F.max("event_at").alias("visit_end"),
         F.count(F.lit(1)).alias("n_events"),
@@ -449,11 +449,11 @@ def audience_overlap_top_streamers(spark: SparkSession, data_dir: str, k: int =
     list itself comes from the k ids (a bounded array), not from a join.
     """
     logs = _logs(spark, data_dir)
-    audience = logs.filter(F.col("user_id").isNotNull()).select("streamer_id", "user_id").distinct()
     sizes = logs.groupBy("streamer_id").agg(F.count_distinct("user_id").alias("_n"))
     top = top_k(sizes, [F.col("_n").desc(), F.col("streamer_id").asc()], k)
     top_ids = F.broadcast(top.select("streamer_id"))
-    members = audience.join(top_ids, "streamer_id")
+    members = (logs.filter(F.col("user_id").isNotNull()).select("streamer_id", "user_id")
+               .join(top_ids, "streamer_id").distinct())
     a = members.select(F.col("user_id"), F.col("streamer_id").alias("streamer_a"))
     b = members.select(F.col("user_id"), F.col("streamer_id").alias("streamer_b"))
     shared = (a.join(b, "user_id").filter(F.col("streamer_a") < F.col("streamer_b"))

@@ -1,8 +1,8 @@
-"""Session construction and lineage cutting through the shared checkpoint folder."""
+"""Session construction."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,24 +29,3 @@ def build_session(app_name: str = "sightline", master: str | None = None,
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``, if any."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder or None
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
-
-    A result that later steps read many times is then recomputed from the
-    checkpoint, not from the raw tables, when an executor is lost.  Without
-    a configured shared folder the DataFrame is returned unchanged and Spark
-    recomputes lost partitions from lineage.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
-    return df.checkpoint(eager=True)

@@ -7,8 +7,6 @@ prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
-import glob
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,22 +33,13 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     """Names of the tables in a data folder (file names without the suffix).
 
     Lists through the Hadoop file system of the path, so object stores and
-    HDFS work like local folders; falls back to a local listing.
+    HDFS work like local folders.
     """
-    names: list[str] = []
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(data_dir)
-        fs = path.getFileSystem(hadoop_conf)
-        for status in fs.listStatus(path):
-            base = status.getPath().getName()
-            if base.endswith(SUFFIX):
-                names.append(base[: -len(SUFFIX)])
-    except Exception:
-        names = [os.path.basename(p)[: -len(SUFFIX)]
-                 for p in glob.glob(os.path.join(data_dir, "*" + SUFFIX))]
-    return sorted(set(names))
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(path)
+    names = [f.getPath().getName() for f in files]
+    return sorted(n[: -len(SUFFIX)] for n in names if n.endswith(SUFFIX))
 
 
 def register_tables(spark: SparkSession, data_dir: str,

@@ -6,9 +6,10 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from sightline.plans import follows, publish, recharge, watch
+from sightline.plans import follows, live, publish, recharge, watch
 from sightline.sources.tables import read_table
 from sightline.streaming import tables
 from sightline.streaming.watch_events import read_clean_watch_events, start_clean_watch_events
@@ -18,7 +19,7 @@ ODD = os.path.join(data_root(), "odd")
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def _write_chunks(frame: pd.DataFrame, schema: pa.Schema, folder: str, chunks, start: int = 0):
@@ -154,32 +155,52 @@ def test_later_leave_updates_viewing(spark, scratch):
     assert _rows(tables.read_viewings(spark, table_dir)) == _rows(watch.watch_views_of(logs))
 
 
-def test_daily_rerun_replaces_only_its_days(spark, scratch):
-    out = os.path.join(scratch, "daily")
-    first = publish.publish_daily_active_viewers(spark, ODD, out)
-    before = _rows(spark.read.parquet(out).select(*first.columns))
-    days = [r.day for r in first.orderBy("day").limit(2).collect()]
-    subset_dir = os.path.join(scratch, "subset")
-    (read_table(spark, ODD, "watch_logs").filter(F.to_date("event_at") == F.lit(days[0]))
-     .write.parquet(os.path.join(subset_dir, "watch_logs.parquet")))
-    publish.publish_daily_active_viewers(spark, subset_dir, out)
-    after = spark.read.parquet(out).select(*first.columns)
-    assert after.count() == first.count()
-    assert _rows(after) == before
-
-
-def test_monthly_settlement_rerun_replaces_one_month(spark, scratch):
-    out = os.path.join(scratch, "settlement")
-    full = publish.publish_streamer_monthly_settlement(spark, ODD, out)
-    n_before = spark.read.parquet(out).count()
-    subset_dir = os.path.join(scratch, "subset")
-    month = full.agg(F.min("month")).first()[0]
-    (read_table(spark, ODD, "gift_sends")
-     .filter(F.substring(F.col("sent_at").cast("date").cast("string"), 1, 7) == month)
-     .write.parquet(os.path.join(subset_dir, "gift_sends.parquet")))
-    read_table(spark, ODD, "streamers").write.parquet(os.path.join(subset_dir, "streamers.parquet"))
-    publish.publish_streamer_monthly_settlement(spark, subset_dir, out)
-    assert spark.read.parquet(out).count() == n_before
+PARTITIONED = [
+    (publish.publish_daily_active_viewers, "day", "watch_logs", "event_at", []),
+    (publish.publish_daily_gift_revenue, "day", "gift_sends", "sent_at", []),
+    (publish.publish_daily_recharge_revenue, "day", "recharges", "status_at", []),
+    (publish.publish_streamer_monthly_settlement, "month", "gift_sends", "sent_at", ["streamers"]),
+]
+
+
+@pytest.mark.parametrize("write, part, table, time, others", PARTITIONED, ids=lambda v: getattr(v, "__name__", None))
+def test_rerun_replaces_only_the_parts_it_computes(spark, scratch, write, part, table, time, others):
+    """A rerun over half the rows of one day or month changes that part's values and no others."""
+    out, subset = os.path.join(scratch, "out"), os.path.join(scratch, "subset")
+    columns = write(spark, ODD, out).columns
+    before = spark.read.parquet(out).select(*columns)
+    rows = read_table(spark, ODD, table)
+    label = F.substring(F.col(time).cast("date").cast("string"), 1, 10 if part == "day" else 7)
+    one = rows.groupBy(label.alias("p")).count().filter("p is not null").orderBy(F.desc("count"), "p").first()["p"]
+    (rows.filter(label == one).orderBy(*rows.columns).limit(rows.filter(label == one).count() // 2)
+     .write.parquet(os.path.join(subset, f"{table}.parquet")))
+    for other in others:
+        read_table(spark, ODD, other).write.parquet(os.path.join(subset, f"{other}.parquet"))
+    here = F.col(part).cast("string") == one
+    old_here, old_others = _rows(before.filter(here)), _rows(before.filter(~here))
+    expected = _rows(write(spark, subset, out).filter(here))
+    after = spark.read.parquet(out).select(*columns)
+    assert _rows(after.filter(here)) == expected != old_here
+    assert _rows(after.filter(~here)) == old_others
+
+
+@pytest.mark.parametrize("write, job", [
+    (publish.publish_clean_live_sessions, live.clean_live_sessions),
+    (publish.publish_current_recharge_orders, recharge.current_recharge_orders),
+    (publish.publish_watch_views, watch.watch_views),
+    (publish.publish_current_follow_edges, follows.current_follow_edges),
+], ids=lambda v: v.__name__)
+def test_whole_tables_are_written(spark, scratch, write, job):
+    write(spark, ODD, scratch + "/out")
+    assert _rows(spark.read.parquet(scratch + "/out")) == _rows(job(spark, ODD))
+
+
+def test_clean_watch_events_and_quarantine_hold_all_rows(spark, scratch):
+    publish.publish_clean_watch_events(spark, ODD, scratch + "/clean", scratch + "/quarantine")
+    logs = read_table(spark, ODD, "watch_logs")
+    unknown = logs.filter("action is null or action not in ('enter', 'leave')")
+    assert _rows(spark.read.parquet(scratch + "/quarantine").select(*logs.columns)) == _rows(unknown)
+    assert _rows(spark.read.parquet(scratch + "/clean").select(*logs.columns)) == _rows(logs.subtract(unknown))
 
 
 def test_gift_ledger_lists_unknown_gifts(spark, scratch):
