@@ -130,10 +130,11 @@ def _contexts_of(length: int):
 def repeated_ranges(texts: DataFrame, length: int = PASSAGE_BYTES, most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """Ranges of positions in ``texts`` (doc, row, text) where repeated substrings of ``length`` bytes start.
 
-    Columns doc, row, start, runs: pairs of numbers in ``runs`` delimit ranges relative to ``start``.
+    ``texts`` may have other columns.  Returns doc, row, start and runs: pairs of numbers in ``runs``
+    delimit ranges relative to ``start``.
     """
-    found = texts.mapInArrow(_contexts_of(length),
-                             "doc long, row long, start long, n int, anchor long, context long")
+    found = texts.select("doc", "row", "text").mapInArrow(
+        _contexts_of(length), "doc long, row long, start long, n int, anchor long, context long")
     again = found.groupBy("anchor").agg(F.count("*").alias("places")).filter("places > 1").select("anchor")
     found = checkpointed(found.join(again, "anchor"))
     contexts = found.groupBy("anchor", "context").agg(
@@ -144,7 +145,8 @@ def repeated_ranges(texts: DataFrame, length: int = PASSAGE_BYTES, most_contexts
     asked = (contexts.join(crowded, "anchor", "left")
              .groupBy("at.doc", "at.row")
              .agg(F.collect_list(F.struct("anchor", "context", "places", "at.start", "at.n", "crowded")).alias("asked")))
-    asked = attach(texts, asked).filter("asked is not null").select("text", "asked")
+    # With all columns, so that Spark shuffles texts once for this join and the caller's.
+    asked = attach(texts, asked).filter("asked is not null").drop("doc", "row")
     suffixes = (asked.mapInArrow(_cut_contexts(length), "anchor long, context long, places long, n int, text binary")
                 .repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_sort_contexts(length), "anchor long, context long, runs array<int>"))
@@ -240,7 +242,7 @@ def remove_repeated(docs: DataFrame, length: int = PASSAGE_BYTES, id_column: str
     each other.
     """
     rows = keyed(docs, id_column, text_column, keep_all=True)
-    ranges = (repeated_ranges(rows.select("doc", "row", "text"), length).distinct()
+    ranges = (repeated_ranges(rows, length).distinct()
               .groupBy("doc", "row").agg(F.collect_list(F.struct("start", "runs")).alias("ranges")))
     whole = attach(rows, ranges).select("rest", "text", "ranges")
 
