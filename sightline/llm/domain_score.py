@@ -1,125 +1,206 @@
 """Score documents by how much more they resemble a target collection than the whole corpus.
 
-Two language models of the same order and smoothing share one vocabulary, the
-byte values of UTF-8 and an end mark: one is trained on the target documents,
-the other on all documents.  A document's score is the mean difference of the
-two models' losses (negative log-probabilities) over its bytes.
-
-With bytes as tokens, a model of three in a row has at most 2^24 entries, so
-both fit every worker however large the corpus is, while their counts cover
-all of it.
+Two language models of the same order and smoothing share one vocabulary, all
+words of the corpus: one is trained on the target documents, the other on all
+documents.  A document's score is the mean difference of the two models'
+losses (negative log-probabilities) over its words and its end.  A document's
+own words are left out of both models when it is scored; they would otherwise
+count as known phrases.
+
+The models grow with the corpus, so no machine holds them.  Documents are dealt
+into parts of a few MB.  A part sends each of its different n-grams once, with
+its counts, to the n-gram's bucket, and gets back the sums over all parts.
+However common an n-gram is, its bucket receives one entry of it per part.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.documents import byte_texts, keyed
+from sightline.llm.documents import keyed
 from sightline.sources.tables import read_table
 
-# Ends each text and stands before it; it never occurs in UTF-8.
-MARK = b"\xff"
-TOKENS = 256
-GRAMS = TOKENS ** 3
-COUNTED_AT_ONCE = 1 << 22
-
-
-def grams(text: bytes):
-    """Numbers of all token triples that end in the text or its end mark, in arrays of bounded size."""
-    data = np.frombuffer(MARK * 2 + text + MARK, dtype=np.uint8)
-    for start in range(0, len(data) - 2, COUNTED_AT_ONCE):
-        part = data[start:start + COUNTED_AT_ONCE + 2].astype(np.int32)
-        yield (part[:-2] << 16) | (part[1:-1] << 8) | part[2:]
-
-
-def _count(batches):
-    """How often each triple occurs in all rows of a task."""
-    total, waiting, size = np.zeros(GRAMS, dtype=np.int64), [], 0
-    for batch in batches:
-        for text in byte_texts(batch.column("text")):
-            for part in grams(text):
-                waiting.append(part)
-                size += len(part)
-                if size >= COUNTED_AT_ONCE:
-                    found, n = np.unique(np.concatenate(waiting), return_counts=True)
-                    total[found] += n
-                    waiting, size = [], 0
-    if waiting:
-        found, n = np.unique(np.concatenate(waiting), return_counts=True)
-        total[found] += n
-    found = np.flatnonzero(total)
-    for start in range(0, len(found), 1 << 16):
-        part = found[start:start + (1 << 16)]
-        yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["gram", "n"])
-
-
-def gram_counts(texts: DataFrame) -> np.ndarray:
-    """Counts of all token triples in the column ``text``; at most 2^24 sums reach the driver."""
-    counts = (texts.select("text").mapInArrow(_count, "gram int, n long")
-              .groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
-    out = np.zeros(GRAMS)
-    out[counts["gram"].to_numpy(dtype=np.int64)] = counts["n"].to_numpy()
-    return out.reshape(TOKENS, TOKENS, TOKENS)
-
-
-def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Witten-Bell: the more different tokens follow a context, the more weight has the shorter context."""
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    total = counts.sum(axis=-1, keepdims=True) + kinds
-    return np.where(total > 0, (counts + kinds * shorter) / np.maximum(total, 1), shorter)
-
-
-class ByteModel:
-    """Probabilities of a token after the two before it, interpolated with shorter contexts."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        pairs = counts.sum(axis=0)
-        self.after_one = _smoothed(pairs, _smoothed(pairs.sum(axis=0), np.full(TOKENS, 1 / TOKENS)))
-
-    def losses(self, first: int) -> np.ndarray:
-        """Loss of every token (last axis) after ``first`` and each second token."""
-        return -np.log(_smoothed(self.counts[first], self.after_one))
-
-
-def loss_differences(target: np.ndarray, background: np.ndarray) -> np.ndarray:
-    """For each token triple, the target model's loss less the background model's."""
-    models = ByteModel(target), ByteModel(background)
-    out = np.empty((TOKENS, TOKENS, TOKENS), dtype=np.float32)
-    for first in range(TOKENS):
-        out[first] = models[0].losses(first) - models[1].losses(first)
-    return out.ravel()
-
-
-def score_documents(docs: DataFrame, differences: np.ndarray, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
-    """``rest`` (the other input columns), n_tokens and loss_difference for every input row.
+PART_BYTES = 1 << 21
+BUCKET_BYTES = 1 << 23
+# Characters that are tokens of their own: runs of punctuation, and letters of scripts without spaces.
+SINGLE = r"[^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+START, END, ALL = (np.uint64(n) for n in (1, 2, 3))
+# A context's own counts weigh this much at most, and half of it after this many occurrences.
+MOST_WEIGHT = 0.9
+HALF_AFTER = 2.0
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all words of the texts in a row, and how many each text has."""
+    lists = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, SINGLE, r" \0 "))
+    found = lists.flatten()
+    full = pc.greater(pc.binary_length(found), 0)
+    rows = pc.list_parent_indices(lists).filter(full).to_numpy()
+    coded = found.filter(full).dictionary_encode()
+    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    return hashes[coded.indices.to_numpy()], np.bincount(rows, minlength=len(texts))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly and reversibly."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def interpolated(count, context, shorter):
+    """Probability of a token seen ``count`` times among ``context``, mixed with the one after a shorter context.
 
-    Negative values mean closer to the target.  A null or empty text has one
-    token, the end mark.
+    Weights are bounded so that a phrase new to both collections doesn't count
+    much for the smaller one.
     """
-    rows = keyed(docs, id_column, text_column, keep_all=True).select("text", "rest")
-    table = docs.sparkSession.sparkContext.broadcast(differences)  # 64 MB for any corpus
+    weight = MOST_WEIGHT / (context + HALF_AFTER)
+    return weight * count + (1 - weight * context) * shorter
 
-    def scored(batches):
-        for batch in batches:
-            texts = byte_texts(batch.column("text"))
-            means = [sum(float(table.value[part].sum(dtype=np.float64)) for part in grams(t)) / (len(t) + 1)
-                     for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("rest"), pa.array([len(t) + 1 for t in texts], pa.int64()), pa.array(means, pa.float64())],
-                ["rest", "n_tokens", "loss_difference"])
 
-    return rows.mapInArrow(scored, rows.select("rest").schema.add("n_tokens", "long").add("loss_difference", "double"))
+class Grams:
+    """The n-grams of some texts: ``keys`` has each different one once, in order; key ``ALL`` stands for any word.
+
+    ``one``, ``two`` and ``three`` are the places in ``keys`` of the n-grams that
+    end at each position.  Each text has a start mark, then its words and its end mark.
+    """
+
+    def __init__(self, texts: pa.Array):
+        hashes, n = words(texts)
+        self.n_tokens = n + 1
+        ends = np.cumsum(n + 3)
+        tokens = np.full(ends[-1], START)
+        rows = np.repeat(np.arange(len(n)), n)
+        tokens[np.arange(len(hashes)) + 3 * rows + 2] = hashes
+        tokens[ends - 1] = END
+        one = _mixed(tokens)
+        two = _mixed(one[1:] + np.uint64(3) * one[:-1])
+        three = _mixed(two[1:] + np.uint64(5) * one[:-2])
+        # Two start marks stand before each text, so that its first word has a full context; the first is no position.
+        inner = np.ones(len(tokens), dtype=bool)
+        inner[ends - n - 3] = False
+        scored = inner.copy()
+        scored[ends - n - 2] = False
+        self.row = np.repeat(np.arange(len(n)), n + 2)
+        self.scored = scored[inner]
+        sizes = len(self.row), len(self.row), int(scored.sum())
+        self.keys, places = np.unique(np.concatenate([one[inner], two[inner[1:]], three[scored[2:]], [ALL]]),
+                                      return_inverse=True)
+        self.one, self.two, self.three, self.all = np.split(places, np.cumsum(sizes))
+
+    def counts(self, of: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the texts for which ``of`` is true."""
+        at = of[self.row]
+        places = np.concatenate([self.one[at], self.two[at], self.three[at[self.scored]]])
+        out = np.bincount(places, minlength=len(self.keys))
+        out[self.all] = self.n_tokens[of].sum()
+        return out
+
+    def own(self, places: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """How often the n-gram at each position occurs in that position's text."""
+        _, at, n = np.unique(row * len(self.keys) + places, return_inverse=True, return_counts=True)
+        return n[at]
+
+    def loss_differences(self, everywhere: np.ndarray, in_target: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Each text's mean difference, from the counts of all keys in both collections; ``target`` texts are in both."""
+        now = np.flatnonzero(self.scored)
+        before, row = now - 1, self.row[now]
+        own = [self.own(self.one, self.row), self.own(self.two, self.row), self.own(self.three, row)]
+        frequency = everywhere[self.one[now]] / everywhere[self.all]
+        logs = []
+        for counts, included in ((everywhere, np.ones(len(target))), (in_target, target.astype(float))):
+            one, two = (counts[p] - n * included[self.row] for p, n in ((self.one, own[0]), (self.two, own[1])))
+            three = counts[self.three] - own[2] * included[row]
+            total = (counts[self.all] - self.n_tokens * included)[row]
+            p = interpolated(two[now], one[before], interpolated(one[now], total, frequency))
+            logs.append(np.log(interpolated(three, two[before], p)))
+        return np.bincount(row, weights=logs[0] - logs[1], minlength=len(target)) / self.n_tokens
+
+
+def _documents(part: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a part, and which of them are in the target collection."""
+    marks = part["mark"]
+    docs = part.filter(pc.invert(marks)).combine_chunks()
+    ids = part.filter(marks)["doc"].combine_chunks()
+    return docs, pc.is_in(docs["doc"], value_set=ids, skip_nulls=True).to_numpy()
+
+
+def _texts(docs: pa.Table) -> pa.Array:
+    return pa.concat_arrays(docs["text"].cast(pa.large_string()).chunks)
+
+
+def _sums(bucket: pa.Table) -> pa.Table:
+    """For each part that sent n-grams to a bucket, their counts over all parts."""
+    keys = np.frombuffer(b"".join(bucket["keys"].to_pylist()), dtype=np.uint64)
+    found, places = np.unique(keys, return_inverse=True)
+    sums = []
+    for name in ("n", "n_target"):
+        sent = np.frombuffer(b"".join(bucket[name].to_pylist()), dtype=np.uint32)
+        sums.append(np.bincount(places, weights=sent, minlength=len(found))[places].astype(np.float64))
+    ends = np.cumsum([len(k) // 8 for k in bucket["keys"].to_pylist()])[:-1]
+    return pa.table({"part": bucket["part"], "bucket": bucket["bucket"]} | {
+        name: pa.array([x.tobytes() for x in np.split(s, ends)], pa.binary())
+        for name, s in zip(("n", "n_target"), sums)})
+
+
+def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """``rest`` (the other input columns), n_tokens and loss_difference for every input row.
+
+    ``docs`` is the whole corpus, and the documents whose ids are in ``target``
+    are the target collection.  Negative values mean closer to the target.  A
+    null or empty text has one token, the end mark.
+    """
+    size = docs.agg(F.sum(F.octet_length(f"`{text_column}`"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    bits = int(size // BUCKET_BYTES).bit_length()
+    rows = keyed(docs, id_column, text_column, keep_all=True)
+    kind = rows.schema["rest"].dataType
+    marks = target.select(F.col(f"`{id_column}`").alias("doc")).filter("doc is not null").distinct()
+    # Rows without an id are spread by their text.
+    part = F.pmod(F.when(F.col("doc").isNull(), F.col("row")).otherwise(F.xxhash64("doc")), F.lit(parts)).alias("part")
+    dealt = rows.select(part, "doc", "text", "rest", F.lit(False).alias("mark")).unionByName(
+        marks.withColumn("row", F.lit(0)).select(part, "doc", F.lit(None).cast("string").alias("text"),
+                                                 F.lit(None).cast(kind).alias("rest"), F.lit(True).alias("mark")))
+
+    def sent(part: pa.Table) -> pa.Table:
+        docs, in_target = _documents(part)
+        columns = [[], [], [], [], []]
+        if len(docs):
+            grams = Grams(_texts(docs))
+            buckets = grams.keys >> np.uint64(64 - bits) if bits else np.zeros(len(grams.keys), dtype=np.uint64)
+            found, starts = np.unique(buckets, return_index=True)
+            columns = [[part["part"][0].as_py()] * len(found), found.astype(np.int64)] + [
+                [x.tobytes() for x in np.split(values, starts[1:])]
+                for values in (grams.keys, grams.counts(np.ones(len(docs), dtype=bool)).astype(np.uint32),
+                               grams.counts(in_target).astype(np.uint32))]
+        types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["part", "bucket", "keys", "n", "n_target"])
+
+    def scored(part: pa.Table, sums: pa.Table) -> pa.Table:
+        docs, in_target = _documents(part)
+        n_tokens, means = [], []
+        if len(docs):
+            grams = Grams(_texts(docs))
+            sums = sums.sort_by("bucket")
+            counts = [np.frombuffer(b"".join(sums[c].to_pylist()), dtype=np.float64) for c in ("n", "n_target")]
+            n_tokens, means = grams.n_tokens, grams.loss_differences(*counts, in_target)
+        return pa.table({"rest": docs["rest"], "n_tokens": pa.array(n_tokens, pa.int64()),
+                         "loss_difference": pa.array(means, pa.float64())})
+
+    sums = (dealt.groupBy("part").applyInArrow(sent, "part long, bucket long, keys binary, n binary, n_target binary")
+            .groupBy("bucket").applyInArrow(_sums, "part long, bucket long, n binary, n_target binary"))
+    return dealt.groupBy("part").cogroup(sums.groupBy("part")).applyInArrow(
+        scored, rows.select("rest").schema.add("n_tokens", "long").add("loss_difference", "double"))
 
 
 def good_document_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer each document is to those labelled as good than to the corpus: negative is closer."""
-    docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    differences = loss_differences(gram_counts(texts.join(good.hint("merge"), "doc_id", "left_semi")), gram_counts(texts))
-    return score_documents(docs, differences).select("rest.doc_id", "n_tokens", "loss_difference")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, data_dir, "labels").filter("quality = 1")
+    return score_documents(docs, good).select("rest.doc_id", "n_tokens", "loss_difference")

@@ -164,15 +164,63 @@ def test_top_k_is_exact(spark):
 
 
 def test_loss_difference_tells_the_target_apart(spark, docs, none):
-    target = spark.createDataFrame([("xyzzy plugh " * 30,)], "text string")
-    everything = target.union(docs.select(F.coalesce("text", F.lit(""))))
-    table = domain_score.loss_differences(domain_score.gram_counts(target), domain_score.gram_counts(everything))
-    new = spark.createDataFrame([(1, "plugh xyzzy"), (2, "abcde bcd"), (3, None)], "doc_id long, text string")
-    score = {r.rest.doc_id: r.loss_difference for r in domain_score.score_documents(new, table).collect()}
-    assert score[1] < 0 < score[2] and np.isfinite(score[3])
-    model = domain_score.ByteModel(domain_score.gram_counts(target))
-    assert np.allclose(np.exp(-model.losses(ord("x"))).sum(axis=-1), 1)
-    assert domain_score.score_documents(none, table).count() == 0
+    rows = [(100, "xyzzy plugh " * 30), (101, "plugh xyzzy"), (102, "abcde bcd"), (103, None), (104, "bcd abcde bcd")]
+    everything = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    target = spark.createDataFrame([(100,), (None,)], "doc_id long")
+    score = {r.rest.doc_id: r.loss_difference for r in domain_score.score_documents(everything, target).collect()}
+    assert score[101] < 0 < score[102] and np.isfinite(score[103])
+    assert domain_score.score_documents(none, target).count() == 0
+
+
+def test_phrases_of_the_target_count(spark):
+    """Made-up texts of the same letters and words, which differ in the words' order only."""
+    good, other = "stone river cloud ember " * 5, "stone cloud river ember " * 5
+    rows = [(i, good if i % 2 else other) for i in range(40)]
+    target = spark.createDataFrame([(i,) for i in range(1, 20, 2)], "doc_id long")
+    scores = domain_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), target).collect()
+    assert len(scores) == 40 and all((r.loss_difference < 0) == (r.rest.doc_id % 2 == 1) for r in scores)
+
+
+def brute_loss_differences(rows, target):
+    """Each document's score from plain counts of all other documents; also checks that probabilities sum to 1."""
+    split = {i: ["<", "<", *(t or "").split(), ">"] for i, t in rows}
+
+    def count(ids):
+        out = Counter()
+        for i in ids:
+            for at in range(1, len(split[i])):
+                out.update([tuple(split[i][at:at + 1]), tuple(split[i][at - 1:at + 1])])
+                if at > 1:
+                    out.update([tuple(split[i][at - 2:at + 1]), ()])
+        return out
+
+    whole, scores = count(split), {}
+    vocabulary = {k[0] for k in whole if len(k) == 1} - {"<"}
+    for i, tokens in split.items():
+        models = count(set(split) - {i}), count(set(target) - {i})
+
+        def chance(n, a, b, c):
+            p = domain_score.interpolated(n[c,], n[()], whole[c,] / whole[()])
+            return domain_score.interpolated(n[a, b, c], n[a, b], domain_score.interpolated(n[b, c], n[b,], p))
+
+        for n in models:
+            assert abs(sum(chance(n, *tokens[:2], c) for c in vocabulary) - 1) < 1e-9
+        triples = list(zip(tokens, tokens[1:], tokens[2:]))
+        scores[i] = sum(np.log(chance(models[0], *t) / chance(models[1], *t)) for t in triples) / len(triples)
+    return scores
+
+
+@pytest.mark.parametrize("size", [1 << 21, 100])
+def test_loss_differences_in_any_number_of_parts(spark, size, monkeypatch):
+    monkeypatch.setattr(domain_score, "PART_BYTES", size)
+    monkeypatch.setattr(domain_score, "BUCKET_BYTES", size)
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=rng.randint(0, 30)))) for i in range(40)] + [(40, None)]
+    target = [i for i in range(40) if i % 4 == 0]
+    got = domain_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()
+    expected = brute_loss_differences(rows, target)
+    assert len(got) == len(rows) and all(abs(r.loss_difference - expected[r.rest.doc_id]) < 1e-9 for r in got)
 
 
 def brute_segments(scores):
