@@ -5,7 +5,8 @@ token pairs in it, the one with the smallest hash is the first or the last.
 Whether a run is an anchor depends on nothing around it, so an edit leaves
 anchors elsewhere as they are.  A fingerprint keeps the anchors with the
 smallest hashes together with their rough positions; two fingerprints are
-alike as far as anchors recur at about the same position.
+alike as far as anchors recur at about the same distance from each other, so
+text put in or taken out at the front doesn't hide an equal rest.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from sightline.sources.tables import read_table
 TOKEN = r"\S{1,12}"
 RUN = 5
 ANCHORS = 64
-# Tokens in a position cell; anchors match in the same or a neighbouring cell.
+# Tokens in a position cell; moved anchors match in the same or a neighbouring cell.
 CELL_TOKENS = 256
 CELL_BITS = 12
 BLOCK_ROWS = 1000
@@ -61,11 +62,21 @@ def with_fingerprint(df: DataFrame, text: str, to: str) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of two fingerprints' anchors, from 0 to 1, that recur in the other at about the same position."""
-    around = F.concat(b, F.transform(b, lambda x: x + 1), F.transform(b, lambda x: x - 1))
-    common = F.least(F.size(F.array_intersect(a, around)), F.size(b))
-    total = F.size(a) + F.size(b)
-    return F.when(a == b, F.lit(1.0)).otherwise(2.0 * common / total)
+    """Share of two fingerprints' anchors, from 0 to 1, that recur in the other, all moved by about the same distance.
+
+    The distance is the one at which most anchors recur.
+    """
+    def moves(x: Column) -> Column:
+        same = F.filter(b, lambda y: F.shiftright(y, CELL_BITS) == F.shiftright(x, CELL_BITS))
+        return F.transform(same, lambda y: x - y)
+
+    def common(move: Column) -> Column:
+        around = F.flatten(F.transform(F.array(move, move + 1, move - 1), lambda m: F.transform(b, lambda y: y + m)))
+        return F.size(F.array_intersect(a, around))
+
+    tried = F.array_union(F.array(F.lit(0).cast("long")), F.flatten(F.transform(a, moves)))
+    most = F.least(F.array_max(F.transform(tried, common)), F.size(b))
+    return F.when(a == b, F.lit(1.0)).otherwise(2.0 * most / (F.size(a) + F.size(b)))
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -275,6 +275,18 @@ def test_fingerprints_follow_edits(docs, none):
     assert syncmer_fingerprint.fingerprint_edited(none).count() == 0
 
 
+def test_fingerprints_follow_a_moved_text(spark):
+    rng = random.Random(4)
+    # Made-up words.
+    first, text, other = (" ".join(str(rng.random()) for _ in range(n)) for n in (600, 3000, 3000))
+    pairs = spark.createDataFrame([(text, f"{first} {text}"), (f"{first} {text}", text), (text, other)], "a string, b string")
+    for column in "ab":
+        pairs = syncmer_fingerprint.with_fingerprint(pairs, column, f"of_{column}")
+    longer, shorter, different = (r[0] for r in pairs.select(
+        syncmer_fingerprint.likeness(F.col("of_a"), F.col("of_b"))).collect())
+    assert longer > 0.6 and shorter > 0.6 and different < 0.1
+
+
 def arc(version, records):
     """A made-up ARC file."""
     fields = ["URL IP-address Archive-date Content-type Archive-length",
