@@ -23,7 +23,7 @@ LAST_LATIN = "ɏ"
 CACHED_CHUNKS = 1_000_000
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """Byte-level BPE files write printable bytes as themselves, others as characters from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -44,7 +44,7 @@ class WordTokenizer:
             spec = json.load(file)
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = tuple(t["content"][:2] for t in spec["added_tokens"])
-        symbols = _byte_of_symbol()
+        symbols = byte_of_symbol()
         ranks = {}
         for token, i in spec["model"]["vocab"].items():
             if token not in {t["content"] for t in spec["added_tokens"]}:
