@@ -20,8 +20,11 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 import re
+from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,59 +39,85 @@ from sightline.llm.storage import checkpointed
 from sightline.llm.word_tokens import byte_of_symbol
 from sightline.sources.tables import read_table
 
-# Bytes of the documents of a group.
-GROUP_BYTES = 1 << 22
-CACHED_PARTS = 400_000
-# Tokens of A after which a stretch ends with its part of the text.
+# Characters of the documents of a group.
+GROUP_SIZE = 1 << 21
+CACHED_PARTS = 300_000
+# Stretches begin about so many tokens of A apart.
 STRETCH = 128
-# Neither tokenizer joins characters over a single space between two others.  Only beside other white space is it a
-# question which one that is.
-UNCLEAR = re.compile(r"\s\s|^\s|\s$")
+# Neither tokenizer joins characters over a single space between two others.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# How the byte-level BPE cuts texts before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ["n_a", "n_b", "n_groups"]
 
 
 class TokenizerPair:
-    """Ids of texts by both tokenizers, of A with a space in front, which B adds itself."""
+    """Ids of texts by both tokenizers, of A with a space in front, which B adds itself.
+
+    Texts are cut at single spaces.  Parts repeat a lot, so each worker encodes
+    one once and keeps its ids.
+    """
 
     def __init__(self, path_a: str, path_b: str):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True  # their strings in a text are then plain text
-        self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
+        with open(path_a, encoding="utf-8") as file:
+            spec = json.load(file)
         symbols = byte_of_symbol()
-        special = {i: t.content.encode() for i, t in self.a.get_added_tokens_decoder().items()}
-        self.bytes_a = [special.get(i) or bytes(symbols[c] for c in self.a.id_to_token(i))
-                        for i in range(self.a.get_vocab_size())]
+        # Special tokens are left out: their strings in a text are plain text.
+        ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items()
+                 if token not in {t["content"] for t in spec["added_tokens"]}}
+        merged = [ranks[bytes(symbols[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))]
+                  for m in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids of the byte-level BPE are not in the order of its merges")
+        self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
+        self.bytes_a = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         self.bytes_b = [bytes([int(name[1:-1], 16)]) if self.b.is_byte(i) else name.replace(SPACE, " ").encode()
                         for i, name in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in names]) for names in (self.bytes_a, self.bytes_b))
         # An id's decimal digits and what follows them: another id of its side, or the other side or group.
         self.names = [b"%d%c" % (i, c) for names, more in ((self.bytes_a, b",|"), (self.bytes_b, b",;"))
                       for i in range(len(names)) for c in more]
-        self.parts: dict[str, tuple[np.ndarray, np.ndarray] | None] = {}
-
-    def _encode_parts(self, parts: list[str]) -> None:
-        """Put the ids of parts of texts into the cache, or None where the tokens' bytes aren't those of the part."""
-        spaced = [" " + part for part in parts]
-        for part, text, a, b in zip(parts, spaced, self.a.encode_batch(spaced, add_special_tokens=False),
-                                    self.b.encode(parts, num_threads=1)):
-            text, a = text.encode(), a.ids
-            same = (b"".join(map(self.bytes_a.__getitem__, a)) == text
-                    and b"".join(map(self.bytes_b.__getitem__, b)) == text)
-            self.parts[part] = (np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)) if same else None
-
-    def encode(self, texts: list[str]) -> list[list[tuple[np.ndarray, np.ndarray]]]:
-        """The ids of all parts of each text; a text has no parts if it is empty or its tokens have other bytes."""
-        if len(self.parts) > CACHED_PARTS:
-            self.parts.clear()
-        cut = [(SINGLE_SPACE.split(t) if UNCLEAR.search(t) else t.split(" ")) if t else [] for t in texts]
-        self._encode_parts(list(set().union(*cut).difference(self.parts)))
-        found = [list(map(self.parts.__getitem__, parts)) for parts in cut]
-        return [[] if None in parts else parts for parts in found]
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids_a: dict[str, bytes] = {}
+        self.ids_b: dict[str, bytes] = {}
+        self.unclear: set[str] = set()  # parts with white space at an end
+        self.changed: set[str] = set()  # parts that a tokenizer doesn't give back
+
+    def _encode_parts(self, parts: set[str]) -> None:
+        """Put the ids of parts of texts into the cache."""
+        new = list(parts.difference(self.ids_a))
+        spaced = [" " + part for part in new]
+        found = self.b.encode(new, num_threads=1)
+        # A gives back all bytes; B may not.
+        if b"".join(map(self.bytes_b.__getitem__, chain(*found))) != "".join(spaced).encode():
+            self.changed.update(part for part, text, ids in zip(new, spaced, found)
+                                if b"".join(map(self.bytes_b.__getitem__, ids)) != text.encode())
+        for part, text, ids in zip(new, spaced, found):
+            self.ids_a[part] = array("i", self.a.encode_ordinary(text)).tobytes()
+            self.ids_b[part] = array("i", ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """The 32-bit ids of each text; none if it is empty or its tokens have other bytes."""
+        if len(self.ids_a) > CACHED_PARTS:
+            self.forget()
+        cut = [text.split(" ") if text else [] for text in texts]
+        parts = set().union(*cut)
+        self.unclear.update(p for p in parts if not p or p[0].isspace() or p[-1].isspace())
+        # Beside other white space, it depends on all of it where a space belongs.
+        again = [i for i, found in enumerate(cut) if not self.unclear.isdisjoint(found)]
+        for i in again:
+            cut[i] = SINGLE_SPACE.split(texts[i])
+        self._encode_parts(parts.difference(self.unclear).union(*(cut[i] for i in again)))
+        return [(b"".join(map(self.ids_a.__getitem__, found)), b"".join(map(self.ids_b.__getitem__, found)))
+                if self.changed.isdisjoint(found) else (b"", b"") for found in cut]
 
 
 @functools.lru_cache(maxsize=2)
@@ -97,29 +126,28 @@ def tokenizer_pair(path_a: str, path_b: str) -> TokenizerPair:
     return TokenizerPair(path_a, path_b)
 
 
-def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, begins_a: np.ndarray, begins_b: np.ndarray):
+def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of places whose tokens end together, in order of place.
 
-    ``ends_a`` and ``ends_b`` are the byte offsets at which tokens end.
-    Stretches begin at the given places, with the same offset on both sides,
-    and reach to the next one.
+    ``ends_a`` and ``ends_b`` are the byte offsets at which the tokens of a row
+    of texts end; both have the same last one.
     """
-    a, b = begins_a.copy(), begins_b.copy()
-    last = np.append(begins_a[1:], len(ends_a))
+    # Stretches begin wherever every so many tokens of A happen to end with one of B.
+    a = np.arange(STRETCH, len(ends_a), STRETCH)
+    b = np.searchsorted(ends_b, ends_a[a - 1])
+    shared = ends_b[b] == ends_a[a - 1]
+    a, b = np.append(0, a[shared]), np.append(0, b[shared] + 1)
+    last = np.append(a[1:], len(ends_a))
     links_a, links_b = [], []
-    while True:
+    while len(a):
         going = a < last
         if not going.all():
             a, b, last = a[going], b[going], last[going]
-        if not len(a):
-            break
         end_a, end_b = ends_a[a], ends_b[b]
         together = end_a == end_b
         links_a.append(a[together])
         links_b.append(b[together])
         a, b = a + (end_a <= end_b), b + (end_b <= end_a)
-    if not links_a:
-        return a, b
     links_a, links_b = np.concatenate(links_a), np.concatenate(links_b)
     order = np.argsort(links_a)
     return links_a[order], links_b[order]
@@ -130,22 +158,11 @@ def align(pair: TokenizerPair, texts: list[str]):
 
     A link has its id of A in the upper 32 bits and its id of B in the lower ones.
     """
-    parts = pair.encode(texts)
-    of_text = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
-    flat = [p for found in parts for p in found]
-    none = np.zeros(0, dtype=np.int32)
-    a, b = (np.concatenate([none, *(p[side] for p in flat)]) for side in (0, 1))
-    sizes = np.array([(len(p[0]), len(p[1])) for p in flat], dtype=np.int64).reshape(-1, 2)
-    ends = np.cumsum(sizes, axis=0)
-    # A stretch opens with a text, and with the first part after so many tokens.
-    counter = ends[:, 0] // STRETCH
-    opens = np.ones(len(flat), dtype=bool)
-    opens[1:] = (np.diff(of_text) > 0) | (np.diff(counter) > 0)
-    begins = (ends - sizes)[opens]
-    link_a, link_b = common_ends(np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b]), begins[:, 0], begins[:, 1])
-    n = np.stack([np.bincount(of_text, weights=sizes[:, side], minlength=len(texts)).astype(np.int64)
-                  for side in (0, 1)])
+    ids = pair.encode(texts)
+    a, b = (np.frombuffer(b"".join(text[side] for text in ids), dtype=np.int32) for side in (0, 1))
+    n = np.array([[len(text[side]) // 4 for text in ids] for side in (0, 1)], dtype=np.int64)
     bounds = np.cumsum(n, axis=1)
+    link_a, link_b = common_ends(np.cumsum(pair.sizes_a[a]), np.cumsum(pair.sizes_b[b]))
     groups = np.searchsorted(link_a, np.append(0, bounds[0]))
 
     # All ids with what follows them, each group's of A before those of B.
@@ -172,7 +189,7 @@ def _aligned(rows: DataFrame, path_a: str, path_b: str) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             sizes = np.cumsum([len(t) for t in texts])
-            cuts = [0, *(np.flatnonzero(np.diff(sizes // GROUP_BYTES)) + 1).tolist(), len(texts)]
+            cuts = [0, *(np.flatnonzero(np.diff(sizes // GROUP_SIZE)) + 1).tolist(), len(texts)]
             for begin, end in zip(cuts, cuts[1:]):
                 if begin == end:
                     continue
