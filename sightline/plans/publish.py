@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import engagement, follows, gifts, live, recharge, watch
+from sightline.plans import engagement, follows, funding, gifts, live, recharge, watch
 from sightline.sources.sinks import write_replacing_partitions, write_table
 from sightline.sources.tables import read_table
 
@@ -84,3 +84,20 @@ def publish_current_follow_edges(spark: SparkSession, data_dir: str, out_dir: st
     result = follows.current_follow_edges(spark, data_dir)
     write_table(result, out_dir)
     return result
+
+
+def publish_gift_funding_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write which orders paid for each gift.
+
+    A refund can change rows of earlier gifts, so the whole table is replaced.
+    """
+    result = funding.gift_funding_ledger(spark, data_dir)
+    write_table(result, out_dir)
+    return result
+
+
+def publish_monthly_payout_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write what each streamer is paid; a month that is run again replaces its own rows."""
+    result = funding.monthly_payout_run(spark, data_dir)
+    write_replacing_partitions(result, out_dir, ["month"])
+    return result
