@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.plans import engagement, follows, funding, gifts, live, recharge, watch
+from sightline.plans import engagement, follows, funding, gifts, kpi, live, recharge, watch
 from sightline.sources.sinks import write_replacing_partitions, write_table
 from sightline.sources.tables import read_table
 
@@ -101,3 +101,9 @@ def publish_monthly_payout_run(spark: SparkSession, data_dir: str, out_dir: str)
     result = funding.monthly_payout_run(spark, data_dir)
     write_replacing_partitions(result, out_dir, ["month"])
     return result
+
+
+def publish_daily_kpi_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    result = kpi.daily_kpi_report(spark, data_dir)
+    write_replacing_partitions(result, out_dir, ["day"])
+    return result

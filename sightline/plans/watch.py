@@ -8,7 +8,7 @@ shuffle, and no separate de-duplication pass is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
@@ -564,3 +564,47 @@ SELECT g.device_id, g.n_guest_days, g.n_guest_views, g.first_guest_at, g.last_gu
        l.user_id AS first_login_user_id
 FROM g LEFT JOIN l ON l.device_id = g.device_id AND l.rn = 1
 """
+
+
+def weekly_viewer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active logged-in viewers per week, split into new, kept and returned ones, and those lost since the week before.
+
+    Each user's weeks are looked at in order: the one before tells how the user
+    came, the one after whether the user stayed.
+    """
+    weeks = (_logs(spark, data_dir).filter("user_id IS NOT NULL AND event_at IS NOT NULL")
+             .select("user_id", F.trunc(day_of("event_at"), "week").alias("week")).distinct())
+    in_order = Window.partitionBy("user_id").orderBy("week")
+    before, after = F.lag("week").over(in_order), F.lead("week").over(in_order)
+    following = F.date_add("week", 7)
+    kinds = weeks.select("week", following.alias("_following"),
+                         F.when(before.isNull(), "new").when(F.date_add(before, 7) == F.col("week"), "kept")
+                         .otherwise("returned").alias("_kind"),
+                         (after.isNull() | (after > following)).alias("_leaves"))
+    active = kinds.groupBy("week").agg(
+        F.count(F.lit(1)).alias("n_active"),
+        *[F.count(F.when(F.col("_kind") == k, 1)).alias(f"n_{k}") for k in ("new", "kept", "returned")],
+        F.count(F.when(F.col("_leaves"), 1)).alias("_leaving"))
+    grid = (active.agg(F.min("week").alias("_first"), F.max("week").alias("_last")).filter("_first IS NOT NULL")
+            .select(F.explode(F.expr("sequence(_first, _last, interval 7 days)")).alias("week")))
+    counts = ["n_active", "n_new", "n_kept", "n_returned"]
+    leaving = active.select(F.date_add("week", 7).alias("week"), F.col("_leaving").alias("n_lost"))
+    return (grid.join(active.select("week", *counts), "week", "left").join(leaving, "week", "left")
+            .select("week", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in (*counts, "n_lost")]))
+
+
+WEEKLY_VIEWER_GROWTH_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_at) AS DATE) AS week
+           FROM watch_logs WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, MIN(week) AS first_week FROM a GROUP BY 1),
+w AS (SELECT CAST(UNNEST(generate_series(MIN(week), MAX(week), INTERVAL 7 DAY)) AS DATE) AS week FROM a),
+n AS (SELECT a.week, COUNT(*) AS n_active, COUNT(*) FILTER (WHERE f.first_week = a.week) AS n_new,
+             COUNT(p.user_id) AS n_kept
+      FROM a JOIN f ON f.user_id = a.user_id
+      LEFT JOIN a p ON p.user_id = a.user_id AND p.week = a.week - 7 GROUP BY 1),
+l AS (SELECT p.week + 7 AS week, COUNT(*) AS n_lost FROM a p
+      WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.user_id = p.user_id AND a.week = p.week + 7) GROUP BY 1)
+SELECT w.week, COALESCE(n_active, 0) AS n_active, COALESCE(n_new, 0) AS n_new, COALESCE(n_kept, 0) AS n_kept,
+       COALESCE(n_active - n_new - n_kept, 0) AS n_returned, COALESCE(n_lost, 0) AS n_lost
+FROM w LEFT JOIN n ON n.week = w.week LEFT JOIN l ON l.week = w.week
+"""

@@ -54,6 +54,10 @@ def compact(spark: SparkSession, table_dir: str, out_dir: str,
     ``merge`` must return state rows of the same shape as its input (all
     merge functions here do), so the snapshot merges with later batches
     exactly as the batches it replaces would.
+
+    Only batches present at the start are copied.  Stop the streams that write
+    to ``table_dir`` first, and start them again with ``out_dir`` as their table
+    and the same checkpoint.
     """
     write_batch(merge(read_state(spark, table_dir)), out_dir, 0, COMPACTED)
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.plans import follows, live, publish, recharge, watch
+from sightline.plans import engagement, follows, kpi, live, publish, recharge, watch
 from sightline.sources.tables import read_table
 from sightline.streaming import tables
 from sightline.streaming.watch_events import read_clean_watch_events, start_clean_watch_events
@@ -188,11 +188,15 @@ def test_rerun_replaces_only_the_parts_it_computes(spark, scratch, write, part,
     (publish.publish_clean_live_sessions, live.clean_live_sessions),
     (publish.publish_current_recharge_orders, recharge.current_recharge_orders),
     (publish.publish_watch_views, watch.watch_views),
+    (publish.publish_streamer_scorecard_monthly, engagement.streamer_scorecard_monthly),
+    (publish.publish_daily_kpi_report, kpi.daily_kpi_report),
     (publish.publish_current_follow_edges, follows.current_follow_edges),
 ], ids=lambda v: v.__name__)
 def test_whole_tables_are_written(spark, scratch, write, job):
     write(spark, ODD, scratch + "/out")
-    assert _rows(spark.read.parquet(scratch + "/out")) == _rows(job(spark, ODD))
+    expected = job(spark, ODD)
+    written = spark.read.parquet(scratch + "/out")
+    assert _rows(written.select(*[F.col(c).cast(t) for c, t in expected.dtypes])) == _rows(expected)
 
 
 def test_clean_watch_events_and_quarantine_hold_all_rows(spark, scratch):
