@@ -9,8 +9,9 @@ count as known phrases.
 
 The models grow with the corpus, so no machine holds them.  Documents are dealt
 into parts of a few MB.  A part sends each of its different n-grams once, with
-its counts, to the n-gram's bucket, and gets back the sums over all parts.
-However common an n-gram is, its bucket receives one entry of it per part.
+its counts, to the n-gram's bucket, and gets back what all other parts have of
+it.  Keys go in ascending order as differences, and numbers byte by byte, so that
+the shuffle's compression leaves little of them.  However common an n-gram is, its bucket receives one entry of it per part.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 from sightline.llm.documents import keyed
 from sightline.sources.tables import read_table
 
-PART_BYTES = 1 << 21
+PART_BYTES = 1 << 23
 BUCKET_BYTES = 1 << 23
 # Characters that are tokens of their own: runs of punctuation, and letters of scripts without spaces.
 SINGLE = r"[^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+# Bits of an n-gram's key.  Of 10^13 different n-grams, about one in 7,000 shares its key with another one.
+KEY_BITS = 56
 START, END, ALL = (np.uint64(n) for n in (1, 2, 3))
 # A context's own counts weigh this much at most, and half of it after this many occurrences.
 MOST_WEIGHT = 0.9
@@ -89,8 +92,8 @@ class Grams:
         self.row = np.repeat(np.arange(len(n)), n + 2)
         self.scored = scored[inner]
         sizes = len(self.row), len(self.row), int(scored.sum())
-        self.keys, places = np.unique(np.concatenate([one[inner], two[inner[1:]], three[scored[2:]], [ALL]]),
-                                      return_inverse=True)
+        found = np.concatenate([one[inner], two[inner[1:]], three[scored[2:]]]) >> np.uint64(64 - KEY_BITS)
+        self.keys, places = np.unique(np.append(found, ALL), return_inverse=True)
         self.one, self.two, self.three, self.all = np.split(places, np.cumsum(sizes))
 
     def counts(self, of: np.ndarray) -> np.ndarray:
@@ -134,18 +137,33 @@ def _texts(docs: pa.Table) -> pa.Array:
     return pa.concat_arrays(docs["text"].cast(pa.large_string()).chunks)
 
 
-def _sums(bucket: pa.Table) -> pa.Table:
-    """For each part that sent n-grams to a bucket, their counts over all parts."""
-    keys = np.frombuffer(b"".join(bucket["keys"].to_pylist()), dtype=np.uint64)
-    found, places = np.unique(keys, return_inverse=True)
-    sums = []
+def _steps(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Differences between ascending keys; at the given places, the keys themselves."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    steps[starts] = keys[starts]
+    return steps
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as all their lowest bytes, then all their second ones, and so on."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _others(bucket: pa.Table) -> pa.Table:
+    """For each part that sent n-grams to a bucket, how often all other parts have them."""
+    sent = [np.cumsum(_unpacked(k)) for k in bucket["keys"].to_pylist()]
+    ends = np.cumsum([len(k) for k in sent])[:-1]
+    found, places = np.unique(np.concatenate(sent), return_inverse=True)
+    out = {"part": bucket["part"], "bucket": bucket["bucket"]}
     for name in ("n", "n_target"):
-        sent = np.frombuffer(b"".join(bucket[name].to_pylist()), dtype=np.uint32)
-        sums.append(np.bincount(places, weights=sent, minlength=len(found))[places].astype(np.float64))
-    ends = np.cumsum([len(k) // 8 for k in bucket["keys"].to_pylist()])[:-1]
-    return pa.table({"part": bucket["part"], "bucket": bucket["bucket"]} | {
-        name: pa.array([x.tobytes() for x in np.split(s, ends)], pa.binary())
-        for name, s in zip(("n", "n_target"), sums)})
+        own = np.concatenate([_unpacked(n) for n in bucket[name].to_pylist()])
+        others = np.bincount(places, weights=own, minlength=len(found))[places] - own
+        out[name] = pa.array([_packed(x) for x in np.split(others, ends)], pa.binary())
+    return pa.table(out)
 
 
 def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id",
@@ -173,29 +191,30 @@ def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id
         columns = [[], [], [], [], []]
         if len(docs):
             grams = Grams(_texts(docs))
-            buckets = grams.keys >> np.uint64(64 - bits) if bits else np.zeros(len(grams.keys), dtype=np.uint64)
+            buckets = grams.keys >> np.uint64(KEY_BITS - bits) if bits else np.zeros(len(grams.keys), dtype=np.uint64)
             found, starts = np.unique(buckets, return_index=True)
             columns = [[part["part"][0].as_py()] * len(found), found.astype(np.int64)] + [
-                [x.tobytes() for x in np.split(values, starts[1:])]
-                for values in (grams.keys, grams.counts(np.ones(len(docs), dtype=bool)).astype(np.uint32),
-                               grams.counts(in_target).astype(np.uint32))]
+                [_packed(x) for x in np.split(values, starts[1:])]
+                for values in (_steps(grams.keys, starts), grams.counts(np.ones(len(docs), dtype=bool)),
+                               grams.counts(in_target))]
         types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["part", "bucket", "keys", "n", "n_target"])
 
-    def scored(part: pa.Table, sums: pa.Table) -> pa.Table:
+    def scored(part: pa.Table, others: pa.Table) -> pa.Table:
         docs, in_target = _documents(part)
         n_tokens, means = [], []
         if len(docs):
             grams = Grams(_texts(docs))
-            sums = sums.sort_by("bucket")
-            counts = [np.frombuffer(b"".join(sums[c].to_pylist()), dtype=np.float64) for c in ("n", "n_target")]
+            others = others.sort_by("bucket")
+            counts = [grams.counts(of) + np.concatenate([_unpacked(n) for n in others[c].to_pylist()]).astype(float)
+                      for c, of in (("n", np.ones(len(docs), dtype=bool)), ("n_target", in_target))]
             n_tokens, means = grams.n_tokens, grams.loss_differences(*counts, in_target)
         return pa.table({"rest": docs["rest"], "n_tokens": pa.array(n_tokens, pa.int64()),
                          "loss_difference": pa.array(means, pa.float64())})
 
-    sums = (dealt.groupBy("part").applyInArrow(sent, "part long, bucket long, keys binary, n binary, n_target binary")
-            .groupBy("bucket").applyInArrow(_sums, "part long, bucket long, n binary, n_target binary"))
-    return dealt.groupBy("part").cogroup(sums.groupBy("part")).applyInArrow(
+    others = (dealt.groupBy("part").applyInArrow(sent, "part long, bucket long, keys binary, n binary, n_target binary")
+              .groupBy("bucket").applyInArrow(_others, "part long, bucket long, n binary, n_target binary"))
+    return dealt.groupBy("part").cogroup(others.groupBy("part")).applyInArrow(
         scored, rows.select("rest").schema.add("n_tokens", "long").add("loss_difference", "double"))
 
 
