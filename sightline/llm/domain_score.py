@@ -10,12 +10,14 @@ count as known phrases.
 The models grow with the corpus, so no machine holds them.  Documents are dealt
 into parts of a few MB.  A part sends each of its different n-grams once, with
 its counts, to the n-gram's bucket, and gets back what all other parts have of
-it.  Keys go in ascending order as differences, and numbers byte by byte, so that
-the shuffle's compression leaves little of them.  However common an n-gram is, its bucket receives one entry of it per part.
+it.  Keys go in ascending order as differences, which compress well, as do counts.
+However common an n-gram is, its bucket receives one entry of it per part.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from sightline.llm.documents import keyed
 from sightline.sources.tables import read_table
 
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 23
 # Characters that are tokens of their own: runs of punctuation, and letters of scripts without spaces.
 SINGLE = r"[^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
@@ -145,12 +147,15 @@ def _steps(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as all their lowest bytes, then all their second ones, and so on."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed as all their lowest bytes, then all their second ones, and so on."""
+    # Runs and frequent bytes are all there is to find.
+    packer = zlib.compressobj(level=1, strategy=zlib.Z_RLE)
+    return packer.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()) + packer.flush()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def _others(bucket: pa.Table) -> pa.Table:
