@@ -32,8 +32,6 @@ PART_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 23
 # Characters that are tokens of their own: runs of punctuation, and letters of scripts without spaces.
 SINGLE = r"[^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
-# Bits of an n-gram's key.  Of 10^13 different n-grams, about one in 7,000 shares its key with another one.
-KEY_BITS = 56
 START, END, ALL = (np.uint64(n) for n in (1, 2, 3))
 # A context's own counts weigh this much at most, and half of it after this many occurrences.
 MOST_WEIGHT = 0.9
@@ -42,13 +40,21 @@ HALF_AFTER = 2.0
 
 def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words of the texts in a row, and how many each text has."""
-    lists = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, SINGLE, r" \0 "))
+    # The last word of a column is sometimes cut wrongly, so one more text stands at the end and is left out again.
+    lists = pc.utf8_split_whitespace(pc.replace_substring_regex(
+        pa.concat_arrays([texts, pa.array(["end"], texts.type)]), SINGLE, r" \0 "))
     found = lists.flatten()
     full = pc.greater(pc.binary_length(found), 0)
     rows = pc.list_parent_indices(lists).filter(full).to_numpy()
     coded = found.filter(full).dictionary_encode()
     hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-    return hashes[coded.indices.to_numpy()], np.bincount(rows, minlength=len(texts))
+    n = np.bincount(rows, minlength=len(texts) + 1)[:-1]
+    return hashes[coded.indices.to_numpy()][:n.sum()], n
+
+
+def key_bits(size: int) -> int:
+    """Bits of an n-gram's key in a corpus of so many bytes: at most one n-gram in about 2,000 shares its key."""
+    return min(64, max(40, size.bit_length() + 10))
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -75,7 +81,7 @@ class Grams:
     end at each position.  Each text has a start mark, then its words and its end mark.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, key_bits: int = 64):
         hashes, n = words(texts)
         self.n_tokens = n + 1
         ends = np.cumsum(n + 3)
@@ -94,7 +100,7 @@ class Grams:
         self.row = np.repeat(np.arange(len(n)), n + 2)
         self.scored = scored[inner]
         sizes = len(self.row), len(self.row), int(scored.sum())
-        found = np.concatenate([one[inner], two[inner[1:]], three[scored[2:]]]) >> np.uint64(64 - KEY_BITS)
+        found = np.concatenate([one[inner], two[inner[1:]], three[scored[2:]]]) >> np.uint64(64 - key_bits)
         self.keys, places = np.unique(np.append(found, ALL), return_inverse=True)
         self.one, self.two, self.three, self.all = np.split(places, np.cumsum(sizes))
 
@@ -181,7 +187,7 @@ def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id
     """
     size = docs.agg(F.sum(F.octet_length(f"`{text_column}`"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
-    bits = int(size // BUCKET_BYTES).bit_length()
+    bits, width = int(size // BUCKET_BYTES).bit_length(), key_bits(size)
     rows = keyed(docs, id_column, text_column, keep_all=True)
     kind = rows.schema["rest"].dataType
     marks = target.select(F.col(f"`{id_column}`").alias("doc")).filter("doc is not null").distinct()
@@ -195,8 +201,8 @@ def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id
         docs, in_target = _documents(part)
         columns = [[], [], [], [], []]
         if len(docs):
-            grams = Grams(_texts(docs))
-            buckets = grams.keys >> np.uint64(KEY_BITS - bits) if bits else np.zeros(len(grams.keys), dtype=np.uint64)
+            grams = Grams(_texts(docs), width)
+            buckets = grams.keys >> np.uint64(width - bits) if bits else np.zeros(len(grams.keys), dtype=np.uint64)
             found, starts = np.unique(buckets, return_index=True)
             columns = [[part["part"][0].as_py()] * len(found), found.astype(np.int64)] + [
                 [_packed(x) for x in np.split(values, starts[1:])]
@@ -209,7 +215,7 @@ def score_documents(docs: DataFrame, target: DataFrame, id_column: str = "doc_id
         docs, in_target = _documents(part)
         n_tokens, means = [], []
         if len(docs):
-            grams = Grams(_texts(docs))
+            grams = Grams(_texts(docs), width)
             others = others.sort_by("bucket")
             counts = [grams.counts(of) + np.concatenate([_unpacked(n) for n in others[c].to_pylist()]).astype(float)
                       for c, of in (("n", np.ones(len(docs), dtype=bool)), ("n_target", in_target))]
