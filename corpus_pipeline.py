@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.  All stages
-but the last return the columns of the documents table.
+but the last return the columns of the documents table, whatever else it has.
+
+Null texts become empty ones.  Rows without an id and repeated rows are
+documents like any other, until near-copy removal keeps one of each group.
 """
 
 from __future__ import annotations
@@ -38,12 +41,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
-    keyed = (docs.withColumn("_id", F.coalesce("doc_id", F.lit(-1)))
-             .withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))))
-    kept = (simhash.near_duplicates(keyed.select("_id", "_hash", "doc_id", "text"))
-            .groupBy("group").agg(F.min(F.struct(F.col("rest.doc_id").isNull(), "rest._id", "rest._hash")).alias("first"))
-            .select("first._id", "first._hash"))
-    return keyed.join(kept, ["_id", "_hash"]).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    rows = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    grouped = simhash.near_duplicates(rows.select("id", "hash", "document.doc_id", "document.text"))
+    first = grouped.groupBy("group").agg(
+        F.min(F.struct(F.col("rest.doc_id").isNull(), "rest.id", "rest.hash")).alias("first"))
+    kept = rows.join(first.select("first.id", "first.hash"), ["id", "hash"]).dropDuplicates(["id", "hash"])
+    return kept.select("document.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,7 +70,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of ``data_dir``; each result is kept in the shared folder."""
+    """Apply all stages to the documents table of ``data_dir``.
+
+    The result of every stage stays in a new folder below the shared one, to be
+    looked at or deleted by whoever runs this.
+    """
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):

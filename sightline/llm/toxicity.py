@@ -1,10 +1,14 @@
 """Find toxic passages in documents and score how likely each document is toxic.
 
-Words get log-odds between toxic and other labelled documents, shrunk by a
-Dirichlet prior.  A linear-time scan over a text's word scores then finds every
-maximal-scoring segment.  Extreme-value statistics say how far each segment
-exceeds the best one that a clean text of that length would show by chance;
-the sum of these excesses, calibrated on the labelled documents, is the score.
+Every word gets its log-odds between toxic and other labelled documents, shrunk
+by a Dirichlet prior and by how uncertain they are.  A linear-time scan over a
+text's word scores then finds every maximal-scoring segment.  Extreme-value
+statistics say how far each segment exceeds the best one that a clean text of
+that length would show by chance; the sum of these excesses gives the score.
+
+How scores of clean texts decay and how much an excess means are learned from
+texts that the word weights have not seen: the labelled documents are split
+into folds, and each fold is scanned with weights from the others.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,68 +29,68 @@ from sightline.llm.documents import keyed
 from sightline.llm.storage import checkpointed
 from sightline.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+# Thai to Khmer, kana and Han, which are written without spaces: each letter counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W\d_{UNSPACED}]+")
 # Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
 # Weight of the prior, in documents.
 PRIOR_DOCUMENTS = 50.0
-# Standard errors that a word's log-odds must lie above 0 to count.
-SIGNIFICANT = 2.0
-# What every other word takes from a segment's score.
+# What every word takes from a segment's score.
 WORD_COST = 0.5
 FAMILY_WORDS = 5
+FOLDS = 5
+# Word scores of clean texts are counted in steps of this size.
+SCORE_STEP = 1 / 64
 
 
 def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def segments(positions: list[int], scores: list[float], cost: float = WORD_COST) -> list[tuple[float, int, int]]:
-    """All maximal-scoring segments (score, first, last position), in linear time.
-
-    Only words with a positive score are given; every word between them costs ``cost``.
-    """
-    found: list[tuple[float, float, int, int]] = []  # sum before, sum after, first, last
-    total, before = 0.0, -1
-    for position, score in zip(positions, scores):
-        total -= cost * (position - before - 1)
-        start, first = total, position
-        total += score
-        before = position
-        while found:
-            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][0] < start), None)
-            if j is None or found[j][1] >= total:
+def segments(scores: list[float]) -> list[tuple[float, int, int]]:
+    """All maximal-scoring segments (sum, first, last position) of a sequence, in linear time."""
+    sums = list(accumulate(scores, initial=0.0))
+    found: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, first, last, next lower start
+    for position in [i for i, score in enumerate(scores) if score > 0]:
+        low, high, first = sums[position], sums[position + 1], position
+        while True:
+            j = len(found) - 1
+            while j >= 0 and found[j][0] >= low:
+                j = found[j][4]
+            if j < 0 or found[j][1] >= high:
                 break
-            start, first = found[j][0], found[j][2]
+            low, first = found[j][0], found[j][2]
             del found[j:]
-        found.append((start, total, first, position))
-    return [(high - low, first, last) for low, high, first, last in found]
+        found.append((low, high, first, position, j))
+    return [(high - low, first, last) for low, high, first, last, _ in found]
 
 
 @dataclass
 class ToxicityModel:
-    """Scores of toxic words, the decay rate of chance segment scores, and the calibration."""
+    """Scores of words (0 for all others), the decay rate of chance segment scores, and the calibration."""
 
     weights: dict[str, float]
     decay: float = 1.0
-    slope: float = 1.0
-    intercept: float = -4.0
-
-    def passages(self, text: str) -> tuple[list[tuple[float, int, int]], int]:
-        """Significant segments (excess, first word, last word) and the number of words."""
-        tokens = words(text)
-        hits = [i for i, w in enumerate(tokens) if w in self.weights]
-        if not hits:
-            return [], len(tokens)
+    calibration: tuple[float, float, float] = (1.0, 1.0, -4.0)
+
+    def scores(self, tokens: list[str]) -> list[float]:
+        weight = self.weights.get
+        return [weight(w, 0.0) - WORD_COST for w in tokens]
+
+    def passages(self, tokens: list[str]) -> list[tuple[float, int, int]]:
+        """Significant segments (excess, first word, last word)."""
         by_chance = math.log(len(tokens) + 1)
-        found = segments(hits, [self.weights[tokens[i]] for i in hits])
-        return [(self.decay * s - by_chance, a, b) for s, a, b in found if self.decay * s > by_chance], len(tokens)
+        return [(self.decay * s - by_chance, a, b) for s, a, b in segments(self.scores(tokens))
+                if self.decay * s > by_chance]
+
+    def probability(self, passages: list[tuple[float, int, int]]) -> float:
+        return 1 / (1 + math.exp(-sum(b * x for b, x in zip(self.calibration, evidence(passages)))))
 
-    def evidence(self, text: str) -> float:
-        return sum(excess for excess, _, _ in self.passages(text)[0])
 
-    def probability(self, evidence: float) -> float:
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * evidence + self.intercept))))
+def evidence(passages: list[tuple[float, int, int]]) -> tuple[float, float, float]:
+    """What the calibration weighs: how far passages exceed chance, whether there are any, and a constant."""
+    return math.log1p(sum(excess for excess, _, _ in passages)), float(bool(passages)), 1.0
 
 
 def family(tokens: list[str]) -> int:
@@ -94,83 +99,106 @@ def family(tokens: list[str]) -> int:
                 for i in range(max(1, len(tokens) - FAMILY_WORDS + 1))))
 
 
-def decay_rate(weights: dict[str, float], chances: dict[str, float], cost: float = WORD_COST) -> float:
-    """The positive x at which a clean text's word scores s have a mean of exp(x s) of 1."""
-    scores = np.array([*weights.values(), -cost])
-    shares = np.array([*(chances[w] for w in weights), 0.0])
-    shares[-1] = max(1e-9, 1 - shares.sum())
+def decay_rate(scores: np.ndarray, counts: np.ndarray) -> float:
+    """The positive x at which the word scores s of clean texts have a mean of exp(x s) of 1."""
+    if not (scores > 0).any():
+        return 1.0
     low, high = 0.0, 50.0
     for _ in range(60):
         x = (low + high) / 2
-        low, high = (low, x) if shares @ np.exp(np.minimum(x * scores, 700)) > 1 else (x, high)
+        low, high = (low, x) if counts @ np.exp(np.minimum(x * scores, 600)) > counts.sum() else (x, high)
     return max(low, 1e-3)
 
 
-def calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, with a weak pull towards a slope of 1."""
-    scale = max(1.0, float(np.median(evidence[evidence > 0]))) if (evidence > 0).any() else 1.0
-    x = np.stack([np.minimum(evidence / scale, 10.0), np.ones(len(evidence))], axis=1)
-    beta = np.array([1.0, -1.0])
+def calibrate(x: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    """Weights of a logistic curve over rows of evidence, with a weak pull towards 1, 1 and -2."""
+    usual = np.array([1.0, 1.0, -2.0])
+    beta = usual.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        gradient = x.T @ (labels - p) - 0.1 * (beta - np.array([1.0, -1.0]))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), gradient)
+        gradient = x.T @ (labels - p) - 0.1 * (beta - usual)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), gradient)
         beta = beta + step / max(1.0, float(np.abs(step).max()) / 2)
-    return max(float(beta[0]) / scale, 1e-6), float(beta[1])
+    return tuple(beta.tolist())
+
+
+def word_weights(texts: DataFrame) -> list[dict[str, float]]:
+    """Log-odds of words for each fold, from the other folds only, and last from all of them; words with 0 are left out.
+
+    Takes rows (toxic, family, words).  A family of near copies counts once for each word.
+    """
+    fold = F.pmod("family", F.lit(FOLDS))
+    sizes = np.zeros((2, FOLDS + 1))  # families by label and fold; the last fold is none
+    for r in texts.groupBy("toxic", fold.alias("fold")).agg(F.count_distinct("family").alias("n")).collect():
+        sizes[r.toxic, r.fold] = r.n
+    sizes = sizes.sum(axis=1, keepdims=True) - sizes
+    seen = texts.select("toxic", "family", F.explode("words").alias("word")).distinct()
+    counts = seen.groupBy("word").agg(*[
+        F.array(*[F.count(F.when((F.col("toxic") == label) & (fold != k), 1)) for k in range(FOLDS + 1)]).alias(name)
+        for label, name in enumerate(("clean", "toxic"))])
+    counts = counts.select("word", F.posexplode(F.arrays_zip("clean", "toxic")).alias("fold", "n")).filter(
+        "n.clean + n.toxic > 0")
+
+    def of(label: int) -> Column:
+        return F.element_at(F.array(*[F.lit(float(n)) for n in sizes[label]]), F.col("fold") + 1)
+
+    clean, toxic = F.col("n.clean"), F.col("n.toxic")
+    prior = (clean + toxic) * PRIOR_DOCUMENTS / (of(0) + of(1))
+
+    def odds(n: Column, all_of: Column) -> Column:
+        return F.log((n + prior) / (all_of + PRIOR_DOCUMENTS + 1 - n - prior))
+
+    weighed = (counts.withColumn("odds", odds(toxic, of(1)) - odds(clean, of(0)))
+               .withColumn("doubt", 1 / (toxic + prior) + 1 / (clean + prior))
+               .filter(F.col("odds") * F.col("odds") > F.col("doubt"))
+               .select("fold", "word", (F.col("odds") - F.col("doubt") / F.col("odds")).alias("weight")))
+    weights: list[dict[str, float]] = [{} for _ in range(FOLDS + 1)]
+    for r in weighed.collect():  # words that tell the labels apart in a bounded sample
+        weights[r.fold][r.word] = r.weight
+    return weights
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
     """Fit a model on rows (text, toxic); ``toxic`` is 0 or 1.
 
-    Near copies of a text count once for each word.  Without toxic or without
-    other rows no word is toxic and every text gets the same low score.
+    Without toxic or without other rows no word has a weight and every text
+    gets the same low score.
     """
-    labelled = checkpointed(labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic"))
-
-    def word_rows(batches):
+    def tokenized(batches):
         for batch in batches:
-            out = []
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                tokens = words(text)
-                if tokens:
-                    out.append((int(toxic), family(tokens), len(tokens), sorted(set(tokens))))
-            columns = zip(*out) if out else [[]] * 4
-            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.string())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["toxic", "family", "n", "words"])
-
-    texts = labelled.mapInArrow(word_rows, "toxic int, family long, n long, words array<string>")
-    totals = {r.toxic: r for r in texts.groupBy("toxic").agg(
-        F.count_distinct("family").alias("families"), F.avg("n").alias("n")).collect()}
-    if len(totals) < 2:
+            tokens = [words(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic").cast(pa.int32()), pa.array([family(t) for t in tokens], pa.int64()),
+                 pa.array(tokens, pa.list_(pa.string()))], ["toxic", "family", "words"])
+
+    texts = checkpointed(labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic").mapInArrow(
+        tokenized, "toxic int, family long, words array<string>"))
+    if texts.select("toxic").distinct().count() < 2:
         return ToxicityModel({})
-    toxic, clean = float(totals[1].families), float(totals[0].families)
-    counts = (texts.select("toxic", "family", F.explode("words").alias("word"))
-              .groupBy("word").agg(F.count_distinct(F.when(F.col("toxic") == 1, F.col("family"))).alias("t"),
-                                   F.count_distinct(F.when(F.col("toxic") == 0, F.col("family"))).alias("c")))
-    prior = (F.col("t") + F.col("c")) * (PRIOR_DOCUMENTS / (toxic + clean))
-
-    def odds(n: Column, of: float) -> Column:
-        return F.log((n + prior) / (F.lit(of + PRIOR_DOCUMENTS) - n - prior))
-
-    counts = (counts.withColumn("weight", odds(F.col("t"), toxic) - odds(F.col("c"), clean))
-              .withColumn("error", F.sqrt(1 / (F.col("t") + prior) + 1 / (F.col("c") + prior)))
-              .filter((F.col("weight") > WORD_COST) & (F.col("weight") > SIGNIFICANT * F.col("error")))
-              .select("word", "weight", ((F.col("c") + prior) / (clean + PRIOR_DOCUMENTS) / totals[0].n).alias("chance"))
-              .collect())  # significant words of a bounded sample
-    model = ToxicityModel({r.word: r.weight for r in counts})
-    if model.weights:
-        model.decay = decay_rate(model.weights, {r.word: r.chance for r in counts})
-
-    def evidence(batches):
+    *unseen, weights = word_weights(texts)
+    models = [ToxicityModel(w) for w in unseen]
+
+    def clean_scores(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([model.evidence(t) for t in batch.column("text").to_pylist()], pa.float64()),
-                 batch.column("toxic").cast(pa.int32())], ["evidence", "toxic"])
+            scores = [s for number, tokens in zip(batch.column("family").to_pylist(), batch.column("words").to_pylist())
+                      for s in models[number % FOLDS].scores(tokens)]
+            steps, n = np.unique(np.rint(np.array(scores) / SCORE_STEP).astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(n)], ["step", "n"])
+
+    found = (texts.filter("toxic = 0").mapInArrow(clean_scores, "step long, n long")
+             .groupBy("step").agg(F.sum("n").alias("n")).toPandas())  # at most one row for each step
+    decay = decay_rate(found["step"].to_numpy() * SCORE_STEP, found["n"].to_numpy(dtype=float))
+    models = [ToxicityModel(w, decay) for w in unseen]
+
+    def weighed(batches):
+        for batch in batches:
+            rows = [evidence(models[number % FOLDS].passages(tokens))
+                    for number, tokens in zip(batch.column("family").to_pylist(), batch.column("words").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.float64()) for c in np.reshape(rows, (-1, 3)).T),
+                                              batch.column("toxic")], ["excess", "any", "one", "toxic"])
 
-    found = labelled.mapInArrow(evidence, "evidence double, toxic int").toPandas()  # at most TRAINING_DOCUMENTS
-    model.slope, model.intercept = calibrate(found["evidence"].to_numpy(), found["toxic"].to_numpy(dtype=float))
-    return model
+    found = texts.mapInArrow(weighed, "excess double, any double, one double, toxic int").toPandas().to_numpy(dtype=float)
+    return ToxicityModel(weights, decay, calibrate(found[:, :3], found[:, 3]))
 
 
 def held_out(doc_id: str | Column) -> Column:
@@ -198,10 +226,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel, id_column: str = "doc
 
     def scored(batches):
         for batch in batches:
-            found = [model.passages(t)[0] for t in batch.column("text").to_pylist()]
+            found = [model.passages(words(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("rest"), batch.column("text"),
-                 pa.array([model.probability(sum(s for s, _, _ in f)) for f in found], pa.float64()),
+                 pa.array([model.probability(f) for f in found], pa.float64()),
                  pa.array([[{"first": a, "last": b, "excess": s} for s, a, b in f] for f in found], passage)],
                 ["rest", "text", "score", "passages"])
 

@@ -236,12 +236,26 @@ def brute_segments(scores):
 def test_segments_are_maximal():
     rng = random.Random(1)
     for _ in range(300):
-        scores = [rng.choice([-0.5, 1.03, 0.41, 2.17]) if rng.random() < 0.5 else -0.5 for _ in range(14)]
-        hits = [i for i, s in enumerate(scores) if s > 0]
-        got = [s for s, _, _ in toxicity.segments(hits, [scores[i] for i in hits], cost=0.5)]
+        scores = [rng.choice([-0.93, 1.03, 0.41, 2.17]) if rng.random() < 0.5 else -0.5 for _ in range(14)]
+        got = [s for s, _, _ in toxicity.segments(scores)]
         assert got == pytest.approx(brute_segments(scores))
 
 
+def test_words_of_unspaced_scripts():
+    assert toxicity.words("Ünd 日本語 text2more") == ["ünd", "日", "本", "語", "text", "more"]
+
+
+def test_toxicity_on_given_documents(spark):
+    """Most toxic documents that the model has not seen are found, and nearly no others."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    found = (toxicity.toxicity_scores(spark, folder).filter("held_out").join(labels, "doc_id")
+             .groupBy("toxic", "predicted").count().collect())
+    n = Counter({(r.toxic, r.predicted): r["count"] for r in found})
+    assert n[1, 1] >= 0.9 * (n[1, 1] + n[1, 0])
+    assert n[1, 1] >= 0.9 * (n[1, 1] + n[0, 1])
+
+
 def test_toxicity_on_held_out_rows(spark, none):
     rng = random.Random(2)
     # Made-up texts; "vile" words stand for insults.
