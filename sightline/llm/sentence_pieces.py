@@ -22,6 +22,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -32,8 +33,9 @@ from sightline.sources.tables import read_table
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-# Characters of texts that are taken apart, and bytes of their words that are indexed, together.
+# Characters of texts that are taken apart and of words that are cut, and bytes of their parts that are indexed, together.
 ENCODED_AT_ONCE = 1 << 22
+CUT_AT_ONCE = 1 << 19
 INDEXED_AT_ONCE = 1 << 17
 CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 1000
@@ -51,13 +53,20 @@ class PieceDecoder:
         self.names = [model.id_to_piece(i) for i in numbers]
         self.special = {i for i in numbers if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.byte_ids = [i for i in numbers if model.is_byte(i)]  # in order of their bytes
-        self.output = [b"" if i in self.special else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
+        output = [b"" if i in self.special else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
         for byte, i in enumerate(self.byte_ids):
-            self.output[i] = bytes([byte])
+            output[i] = bytes([byte])
+        self.output = pa.array(output, pa.binary())
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of ids; the mark of the first word's start is no space."""
-        return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; the mark of the first word's start is no space."""
+        pieces = pa.ListArray.from_arrays(ids.offsets, self.output.take(ids.values))
+        texts = pc.binary_join(pieces, pa.scalar(b"", pa.binary()))
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:  # bytes that are no UTF-8
+            texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return pc.replace_substring_regex(texts, r"\A ", "")
 
 
 class PieceEncoder(PieceDecoder):
@@ -71,7 +80,7 @@ class PieceEncoder(PieceDecoder):
         scores = {i: self.model.get_score(i) for i in ordinary}
         self.rank = {i: -scores[i] if len(self.names[i]) > 1 else -1.0 for i in ordinary}  # low ranks merge first
         self.rank[self.unknown] = -1.0
-        self.pairs = {n[i:i + 2] for n in self.id_of for i in range(len(n) - 1)}
+        self.pairs = np.unique([ord(a) << 21 | ord(b) for n in self.id_of for a, b in zip(n, n[1:])])
         self.halves: dict[int, tuple[int, int]] = {}
         seen: dict[float, int] = {}
         odd = set()
@@ -172,7 +181,7 @@ class PieceEncoder(PieceDecoder):
         start, end = np.concatenate([start, others]), np.concatenate([end, next_border[others]])
         ids = np.concatenate([self.usable[piece], np.full(len(others), self.unknown)])
         odd = np.concatenate([self.odd_usable[piece], np.zeros(len(others), dtype=bool)])
-        by_end = np.argsort(end, kind="stable")
+        by_end = np.argsort(end * len(text) + start)  # long pieces first, which most often are the right ones
         return start[by_end], end[by_end], ids[by_end], odd[by_end]
 
     def _encode_parts(self, parts: list[str]) -> None:
@@ -180,7 +189,7 @@ class PieceEncoder(PieceDecoder):
         texts = [part.encode() for part in parts]
         starts, ends, ids, odd = self._occurrences(texts)
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-        stepwise = set(np.searchsorted(begins, starts[odd], side="right") - 1)
+        stepwise = set((np.searchsorted(begins, starts[odd], side="right") - 1).tolist())
         reached, came = [UNREACHED] * int(begins[-1]), [0] * int(begins[-1])
         for begin in begins[:-1].tolist():
             reached[begin] = START
@@ -227,11 +236,36 @@ class PieceEncoder(PieceDecoder):
             found = text.split(" ")
         return found
 
-    def _parts(self, word: str) -> list[str]:
-        """A word cut between all characters that no piece holds side by side."""
-        word = word if word.startswith(SPACE) else SPACE + word
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.pairs]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
+    def _cut(self, words: list[str]) -> tuple[list[str], list[int]]:
+        """Words cut between all characters that no piece holds side by side: the parts, and each word's first one."""
+        marked = [word if word.startswith(SPACE) else SPACE + word for word in words]
+        text = "".join(marked)
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        pairs = codes[:-1] << 21 | codes[1:]
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        starts = np.concatenate([[True], self.pairs[at] != pairs])
+        begins = np.cumsum([0, *map(len, marked)])
+        starts[begins[:-1]] = True
+        cuts = np.flatnonzero(starts)
+        first = np.searchsorted(cuts, begins).tolist()
+        cuts = cuts.tolist()
+        return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])], first
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Put the ids of ``words`` into the cache."""
+        parts, first = self._cut(words)
+        waiting, size = [], 0
+        for part in set(parts).difference(self.of_parts):
+            waiting.append(part)
+            size += len(part) + 3
+            if size >= INDEXED_AT_ONCE:
+                self._encode_parts(waiting)
+                waiting, size = [], 0
+        if waiting:
+            self._encode_parts(waiting)
+        ids = [self.of_parts[part] for part in parts]
+        for word, a, b in zip(words, first, first[1:]):
+            self.of_words[word] = ids[a] if b == a + 1 else b"".join(ids[a:b])
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text as 32-bit integers."""
@@ -245,22 +279,22 @@ class PieceEncoder(PieceDecoder):
         return out + self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[np.ndarray]:
-        for cache in (self.of_words, self.of_parts, self.fit):
+        for cache in (self.of_parts, self.fit):
             if len(cache) > CACHED_WORDS:
                 cache.clear()
         found = [self.words(t) for t in texts]
-        fresh = {word: self._parts(word) for word in set().union(*found).difference(self.of_words)}
+        used = set().union(*found)
+        if len(self.of_words) > CACHED_WORDS:
+            self.of_words = {word: self.of_words[word] for word in used if word in self.of_words}
         waiting, size = [], 0
-        for part in {part for parts in fresh.values() for part in parts}.difference(self.of_parts):
-            waiting.append(part)
-            size += len(part) + 3
-            if size >= INDEXED_AT_ONCE:
-                self._encode_parts(waiting)
+        for word in used.difference(self.of_words):
+            waiting.append(word)
+            size += len(word) + 1
+            if size >= CUT_AT_ONCE:
+                self._encode_words(waiting)
                 waiting, size = [], 0
         if waiting:
-            self._encode_parts(waiting)
-        for word, parts in fresh.items():
-            self.of_words[word] = b"".join(map(self.of_parts.__getitem__, parts))
+            self._encode_words(waiting)
         return [np.frombuffer(b"".join(map(self.of_words.__getitem__, words)), dtype="<i4") for words in found]
 
 
@@ -296,9 +330,8 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     def decoded(batches):
         decoder = piece_decoder(model_path)
         for batch in batches:
-            texts = [decoder.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("rest"), batch.column("ids"), pa.array(texts, pa.string())],
-                                             ["rest", "ids", "text"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("rest"), batch.column("ids"), decoder.decode(batch.column("ids"))], ["rest", "ids", "text"])
 
     return encoded.select("rest", "ids").mapInArrow(decoded, encoded.select("rest", "ids").schema.add("text", "string"))
 
