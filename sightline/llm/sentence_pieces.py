@@ -39,7 +39,7 @@ CUT_AT_ONCE = 1 << 19
 INDEXED_AT_ONCE = 1 << 17
 CACHED_WORDS = 300_000
 ROWS_AT_ONCE = 1000
-UNREACHED, START = -1, -2
+UNREACHED = -1
 
 
 class PieceDecoder:
@@ -160,7 +160,7 @@ class PieceEncoder(PieceDecoder):
         return self.names[piece] if piece < self.unknown else "\0\0"  # no piece has this in its name
 
     def _occurrences(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end, piece and oddness of all pieces in all words, by ascending end."""
+        """Start, end, piece and oddness of all pieces in all words."""
         text = np.frombuffer(SENTINEL.join(words) + SENTINEL, dtype=np.uint8) + np.uint8(1)
         leads = ((text - np.uint8(1)) & 0xC0) != 0x80
         characters = leads & (text != 0)
@@ -181,50 +181,63 @@ class PieceEncoder(PieceDecoder):
         start, end = np.concatenate([start, others]), np.concatenate([end, next_border[others]])
         ids = np.concatenate([self.usable[piece], np.full(len(others), self.unknown)])
         odd = np.concatenate([self.odd_usable[piece], np.zeros(len(others), dtype=bool)])
-        by_end = np.argsort(end * len(text) + start)  # long pieces first, which most often are the right ones
-        return start[by_end], end[by_end], ids[by_end], odd[by_end]
+        return start, end, ids, odd
 
     def _encode_parts(self, parts: list[str]) -> None:
         """Put the ids of all ``parts`` of words into the cache."""
         texts = [part.encode() for part in parts]
         starts, ends, ids, odd = self._occurrences(texts)
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-        stepwise = set((np.searchsorted(begins, starts[odd], side="right") - 1).tolist())
-        reached, came = [UNREACHED] * int(begins[-1]), [0] * int(begins[-1])
-        for begin in begins[:-1].tolist():
-            reached[begin] = START
+        # Where the start of a part is a piece, that piece alone leads there.
+        leading = np.zeros(begins[-1], dtype=bool)
+        leading[begins[:-1]] = True
+        whole = leading[starts]
+        reached, came = np.full(begins[-1], UNREACHED), np.zeros(begins[-1], dtype=np.int64)
+        reached[ends[whole]], came[ends[whole]] = ids[whole], starts[whole]
+        others = np.flatnonzero(reached[ends] == UNREACHED)
+        # By ascending end, long pieces first: these most often are the right ones.
+        others = others[np.argsort(ends[others] * begins[-1] + starts[others])]
+        reached, came = reached.tolist(), came.tolist()
         fit, size = self.fit, self.unknown + 1
-        for start, end, piece in zip(starts.tolist(), ends.tolist(), ids.tolist()):
+        for start, end, piece in zip(starts[others].tolist(), ends[others].tolist(), ids[others].tolist()):
             before = reached[start]
             if before == UNREACHED or reached[end] != UNREACHED:
                 continue
-            if before != START:
-                pair = before * size + piece
-                fitting = fit.get(pair)
-                if fitting is None:
-                    fitting = fit[pair] = self.fits(before, piece)
-                if not fitting:
-                    continue
-            reached[end], came[end] = piece, start
-        for number, (part, text, begin) in enumerate(zip(parts, texts, begins.tolist())):
-            out: list[int] = []
-            if number in stepwise:
-                characters = text.decode()
-                for piece in self.merge(characters)[0]:
-                    size = len(self.names[piece]) if piece < self.unknown else 1
-                    out += [piece] if piece < self.unknown else [self.byte_ids[b] for b in characters[0].encode()]
-                    characters = characters[size:]
+            pair = before * size + piece
+            fitting = fit.get(pair)
+            if fitting is None:
+                fitting = fit[pair] = self.fits(before, piece)
+            if fitting:
+                reached[end], came[end] = piece, start
+        # Go back from the ends of all parts at once.
+        reached, came = np.array(reached), np.array(came)
+        taken, at = np.zeros(begins[-1], dtype=bool), begins[1:] - 1
+        while len(at):
+            taken[at] = True
+            at = came[at]
+            at = at[~leading[at]]
+        taken = np.flatnonzero(taken)
+        pieces, cuts = reached[taken], np.searchsorted(taken, begins)
+        data, ends = pieces.astype("<i4").tobytes(), (4 * cuts).tolist()
+        self.of_parts.update(zip(parts, [data[a:b] for a, b in zip(ends, ends[1:])]))
+        stepwise = set((np.searchsorted(begins, starts[odd], side="right") - 1).tolist())
+        unknown = set((np.searchsorted(begins, taken[pieces == self.unknown]) - 1).tolist())
+        for number in unknown - stepwise:
+            self.of_parts[parts[number]] = self._packed(pieces[cuts[number]:cuts[number + 1]].tolist(), parts[number])
+        for number in stepwise:
+            self.of_parts[parts[number]] = self._packed(self.merge(parts[number])[0], parts[number])
+
+    def _packed(self, pieces: list[int], text: str) -> bytes:
+        """The ids of a text's pieces as 32-bit integers, with those of its bytes for unknown characters."""
+        out, at = array.array("i"), 0
+        for piece in pieces:
+            if piece < self.unknown:
+                out.append(piece)
+                at += len(self.names[piece])
             else:
-                at = begin + len(text)
-                while at > begin:
-                    piece, start = reached[at], came[at]
-                    if piece < self.unknown:
-                        out.append(piece)
-                    else:
-                        out += [self.byte_ids[b] for b in reversed(text[start - begin:at - begin])]
-                    at = start
-                out.reverse()
-            self.of_parts[part] = array.array("i", out).tobytes()
+                out.extend(self.byte_ids[b] for b in text[at].encode())
+                at += 1
+        return out.tobytes()
 
     def words(self, text: str) -> list[str]:
         """Cache keys of a text's words: as they are after a single space, otherwise with all their spaces."""
