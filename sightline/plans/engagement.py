@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import day_of, fold_or_unknown, hours_between, month_of
 from sightline.plans.gifts import TXN_CTE, transactions_of
 from sightline.plans.live import sessions_of
 from sightline.plans.recharge import ORDERS_CTE, current_orders_of
-from sightline.plans.watch import fold_sql
+from sightline.plans.watch import WATCH_VIEWS_CTE, fold_sql, watch_views_of
 from sightline.sources.tables import read_table
 
 def _zero() -> F.Column:
@@ -375,3 +375,37 @@ SELECT a.user_id, a.registered_at, f.fa AS first_gift_at,
 FROM accounts a JOIN f ON f.sender_id = a.user_id
 WHERE a.registered_at >= TIMESTAMP '2026-03-01' AND a.registered_at < TIMESTAMP '2026-06-01'
 """
+
+
+def purchase_credit_monthly(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Money paid per month, credited to the streamers whom the buyers had been watching.
+
+    An order's amount is split equally among the viewings that its buyer began
+    in the ``days`` days before the payment; without any it goes to no streamer.
+    """
+    orders = (current_orders_of(read_table(spark, data_dir, "recharges")).filter("paid_at is not null")
+              .select("order_no", "user_id", "amount", "paid_at"))
+    views = (watch_views_of(read_table(spark, data_dir, "watch_logs")).filter("user_id is not null and enter_at is not null")
+             .select("user_id", "streamer_id", "enter_at", day_of("enter_at").alias("day")))
+    # Met by user and day, so a user with very many viewings is spread over tasks.
+    seen = (orders.withColumn("day", F.explode(F.sequence(F.date_sub(day_of("paid_at"), days), day_of("paid_at"))))
+            .join(views, ["user_id", "day"])
+            .filter((F.col("enter_at") <= F.col("paid_at"))
+                    & (F.col("enter_at") >= F.col("paid_at") - F.make_dt_interval(F.lit(days))))
+            .groupBy("order_no", "streamer_id").agg(F.count(F.lit(1)).alias("n")))
+    shares = seen.select("order_no", "streamer_id",
+                         (F.col("n") / F.sum("n").over(Window.partitionBy("order_no"))).alias("share"))
+    return (orders.join(shares, "order_no", "left").groupBy(month_of("paid_at").alias("month"), "streamer_id")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count_distinct("user_id").alias("n_buyers"),
+                 F.sum(F.col("amount").cast("double") * F.coalesce("share", F.lit(1.0))).alias("amount")))
+
+
+PURCHASE_CREDIT_MONTHLY_SQL = "WITH " + ORDERS_CTE + ", " + WATCH_VIEWS_CTE + """,
+o AS (SELECT order_no, user_id, amount, paid_at FROM orders_now WHERE paid_at IS NOT NULL),
+p AS (SELECT o.*, v.streamer_id, COUNT(*) OVER (PARTITION BY o.order_no) AS n
+      FROM o LEFT JOIN views v ON v.user_id = o.user_id AND v.enter_at <= o.paid_at
+                              AND v.enter_at >= o.paid_at - INTERVAL 7 DAY)
+SELECT strftime(paid_at, '%Y-%m') AS month, streamer_id, COUNT(DISTINCT order_no) AS n_orders,
+       COUNT(DISTINCT user_id) AS n_buyers, SUM(CAST(amount AS DOUBLE) / n) AS amount
+FROM p GROUP BY 1, 2
+"""

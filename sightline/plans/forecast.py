@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.functions.columns import day_of
+from sightline.functions.columns import MICROS_PER_HOUR, day_of, micros_between
+from sightline.operators.intervals import open_at_each_hour
 from sightline.plans.gifts import transactions_of
 from sightline.plans.recharge import current_orders_of
+from sightline.plans.watch import watch_views_of
 from sightline.sources.tables import read_table
 
 NEXT_MONTH = "2026-05"
+NEXT_WEEK = datetime.datetime(2026, 5, 18)
+WEEK_HOURS = 7 * 24
+# Weeks that a forecast is learned from.
+PAST_WEEKS = 4
 
 
 def _month_start(month: str, back: int = 0) -> Column:
@@ -102,3 +109,42 @@ def next_month_payer_scores(spark: SparkSession, data_dir: str, month: str = NEX
             .select("user_id", (1 / (1 + F.exp(-total))).alias("score"))
             .join(paid.withColumn("_paid", F.lit(True)), "user_id", "left")
             .select("user_id", "score", F.coalesce("_paid", F.lit(False)).alias("paid")))
+
+
+def _open_by_hour(logs: DataFrame, first_hour: datetime.datetime, weeks_back: int, weeks: int) -> DataFrame:
+    """Viewings open at each whole hour (numbered from ``first_hour``) of some weeks; hours without any may be missing."""
+    start = F.lit(first_hour - datetime.timedelta(weeks=weeks_back)).cast("timestamp_ntz")
+    end = F.lit(first_hour + datetime.timedelta(weeks=weeks - weeks_back)).cast("timestamp_ntz")
+    views = watch_views_of(logs).filter(F.col("watch_seconds").isNotNull() & (F.col("enter_at") < end)
+                                        & (F.col("leave_at") > start))
+    hour = micros_between(F.lit(first_hour).cast("timestamp_ntz"), "hour_start") / MICROS_PER_HOUR
+    return (open_at_each_hour(views, "enter_at", "leave_at", {})
+            .filter((F.col("hour_start") >= start) & (F.col("hour_start") < end))
+            .select(hour.cast("int").alias("hour"), "n_open"))
+
+
+def viewer_load_forecast(spark: SparkSession, data_dir: str, first_hour: datetime.datetime = NEXT_WEEK) -> DataFrame:
+    """Viewings to expect at each hour of the week from ``first_hour`` on, and how many there were.
+
+    The forecast is the average of the same hour in the weeks before, each
+    raised by the growth from week to week since.  Only rows received before
+    ``first_hour`` bear on it.
+    """
+    logs = read_table(spark, data_dir, "watch_logs")
+    start = F.lit(first_hour).cast("timestamp_ntz")
+    past = _open_by_hour(logs.filter(F.col("logged_at") < start), first_hour, PAST_WEEKS, PAST_WEEKS)
+    weeks: list[dict[int, int]] = [{} for _ in range(PAST_WEEKS)]  # the last one first
+    for r in past.collect():  # one row for each hour of the past weeks
+        weeks[(-r.hour - 1) // WEEK_HOURS][r.hour % WEEK_HOURS] = r.n_open
+    totals = [sum(week.values()) for week in weeks]
+    half = PAST_WEEKS // 2
+    growth = 1.0
+    if all(totals):
+        growth = min(2.0, max(0.5, (sum(totals[:half]) / sum(totals[half:])) ** (1 / half)))
+    known = [(week, growth ** (back + 1)) for back, week in enumerate(weeks) if totals[back]]
+    expected = [sum(week.get(hour, 0) * raised for week, raised in known) / max(1, len(known)) for hour in range(WEEK_HOURS)]
+    hours = spark.range(WEEK_HOURS).select(F.col("id").cast("int").alias("hour"))
+    return hours.join(F.broadcast(_open_by_hour(logs, first_hour, 0, 1)), "hour", "left").select(
+        F.timestamp_add("HOUR", F.col("hour"), start).alias("hour_start"),
+        F.array(*[F.lit(e) for e in expected])[F.col("hour")].alias("forecast"),
+        F.coalesce("n_open", F.lit(0).cast("bigint")).alias("n_open"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sightline.functions.columns import (
     MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, day_of,
-    fold_or_unknown, micros_between, month_of, seconds_between)
-from sightline.operators.intervals import open_at_each_hour
+    epoch_micros, fold_or_unknown, micros_between, month_of, seconds_between)
+from sightline.operators.intervals import floor_div, open_at_each_hour
 from sightline.operators.sessionize import assign_visits
 from sightline.operators.topk import top_k, top_k_per_group
 from sightline.sources.tables import read_table
@@ -608,3 +608,43 @@ SELECT w.week, COALESCE(n_active, 0) AS n_active, COALESCE(n_new, 0) AS n_new, C
        COALESCE(n_active - n_new - n_kept, 0) AS n_returned, COALESCE(n_lost, 0) AS n_lost
 FROM w LEFT JOIN n ON n.week = w.week LEFT JOIN l ON l.week = w.week
 """
+
+
+def lockstep_viewers(spark: SparkSession, data_dir: str, seconds: int = 10, min_shows: int = 3) -> DataFrame:
+    """Pairs of users who enter at least ``min_shows`` of the same shows within ``seconds`` of each other."""
+    entries = (watch_views_of(_logs(spark, data_dir))
+               .filter("user_id is not null and session_id is not null and enter_at is not null")
+               .select("user_id", "session_id", epoch_micros("enter_at").alias("at")).distinct())
+    shows = entries.groupBy("user_id").agg(F.count_distinct("session_id").alias("n_shows"))
+    # Who entered fewer shows than that can be in no pair.
+    entries = entries.join(shows.filter(F.col("n_shows") >= min_shows).select("user_id"), "user_id")
+    # Two entries that close lie in the same slice of time or in neighbouring ones, so a crowded show is many small groups.
+    gap = seconds * MICROS_PER_SECOND
+    part = floor_div(F.col("at"), max(gap, 1))
+    first = entries.select("session_id", F.col("user_id").alias("a"), F.col("at").alias("a_at"),
+                           F.explode(F.array(part, part + 1)).alias("part"))
+    later = entries.select("session_id", F.col("user_id").alias("b"), F.col("at").alias("b_at"), part.alias("part"))
+    together = (first.join(later, ["session_id", "part"])
+                .filter((F.col("a") != F.col("b")) & F.col("b_at").between(F.col("a_at"), F.col("a_at") + gap))
+                .select("session_id", F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b")).distinct()
+                .groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_together"))
+                .filter(F.col("n_together") >= min_shows))
+    for side in "ab":
+        together = together.join(shows.select(F.col("user_id").alias(f"user_{side}"),
+                                              F.col("n_shows").alias(f"n_shows_{side}")), f"user_{side}")
+    return together.select("user_a", "user_b", "n_together", "n_shows_a", "n_shows_b",
+                           (F.col("n_together") / F.least("n_shows_a", "n_shows_b")).alias("share"))
+
+
+LOCKSTEP_VIEWERS_SQL = "WITH " + WATCH_VIEWS_CTE + """,
+e AS (SELECT DISTINCT user_id, session_id, enter_at FROM views
+      WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND enter_at IS NOT NULL),
+s AS (SELECT user_id, COUNT(DISTINCT session_id) AS n FROM e GROUP BY 1),
+t AS (SELECT a.user_id AS user_a, b.user_id AS user_b, COUNT(DISTINCT session_id) AS n_together
+      FROM e a JOIN e b USING (session_id)
+      WHERE a.user_id < b.user_id AND a.enter_at <= b.enter_at + INTERVAL 10 SECOND
+        AND b.enter_at <= a.enter_at + INTERVAL 10 SECOND
+      GROUP BY 1, 2 HAVING COUNT(DISTINCT session_id) >= 3)
+SELECT user_a, user_b, n_together, a.n AS n_shows_a, b.n AS n_shows_b, n_together / least(a.n, b.n) AS share
+FROM t JOIN s a ON a.user_id = user_a JOIN s b ON b.user_id = user_b
+"""
