@@ -136,6 +136,8 @@ def word_weights(texts: DataFrame) -> list[dict[str, float]]:
     counts = seen.groupBy("word").agg(*[
         F.array(*[F.count(F.when((F.col("toxic") == label) & (fold != k), 1)) for k in range(FOLDS + 1)]).alias(name)
         for label, name in enumerate(("clean", "toxic"))])
+    # A word of a single family is always too uncertain to have a weight.
+    counts = counts.filter(F.col("clean")[FOLDS] + F.col("toxic")[FOLDS] > 1)
     counts = counts.select("word", F.posexplode(F.arrays_zip("clean", "toxic")).alias("fold", "n")).filter(
         "n.clean + n.toxic > 0")
 
