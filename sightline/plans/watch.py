@@ -31,17 +31,21 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- clean events
 
-def split_watch_events(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined): distinct rows with a known action, flagged as late
+def flagged_watch_events(logs: DataFrame) -> DataFrame:
+    """Rows with a known action, repeated ones included, flagged as late
     (received more than 24 hours after the client clock) or skewed (client
-    clock after the receipt time); rows with any other action go to quarantine."""
-    known = F.col("action").isin(*ACTIONS)
+    clock after the receipt time)."""
     delay = micros_between("event_at", "logged_at")
-    clean = (logs.filter(known).select(*WATCH_COLUMNS).distinct()
-             .withColumn("is_late", F.coalesce(delay > MICROS_PER_DAY, F.lit(False)))
-             .withColumn("is_skewed", F.coalesce(F.col("event_at") > F.col("logged_at"), F.lit(False))))
-    quarantined = logs.filter(~known | F.col("action").isNull())
-    return clean, quarantined
+    return (logs.filter(F.col("action").isin(*ACTIONS)).select(*WATCH_COLUMNS)
+            .withColumn("is_late", F.coalesce(delay > MICROS_PER_DAY, F.lit(False)))
+            .withColumn("is_skewed", F.coalesce(F.col("event_at") > F.col("logged_at"), F.lit(False))))
+
+
+def split_watch_events(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined): the distinct flagged rows with a known action (see
+    ``flagged_watch_events``); rows with any other action go to quarantine."""
+    known = F.col("action").isin(*ACTIONS)
+    return flagged_watch_events(logs).distinct(), logs.filter(~known | F.col("action").isNull())
 
 
 def clean_watch_events(spark: SparkSession, data_dir: str) -> DataFrame:

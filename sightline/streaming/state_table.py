@@ -37,6 +37,7 @@ def write_batch(state: DataFrame, table_dir: str, batch_id: int, stream: str = B
     (state.withColumn(STREAM_COLUMN, F.lit(stream)).withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("compression", "zstd")
      .partitionBy(STREAM_COLUMN, BATCH_COLUMN)
      .parquet(table_dir))
 

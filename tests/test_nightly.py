@@ -71,6 +71,14 @@ def test_batches_in_any_order_give_the_tables_of_one_build(spark, source, scratc
     assert all(again[n].n_source_rows > report[n].n_source_rows for n in JOBS)
 
 
+@pytest.mark.parametrize("name", ["clean_watch_events", "gift_ledger"])
+def test_whole_rows_are_shuffled_only_when_merged(spark, source, name):
+    table = nightly.TABLES[name]
+    state = table.fold(read_table(spark, source, table.log))
+    assert "Exchange" not in state._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in table.merge(state)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_logs_give_rows_with_zeros(spark, tmp_path):
     for log in [*nightly.LOGS, "gift_catalog"]:
         pq.write_table(pq.read_table(os.path.join(ODD, f"{log}.parquet")).slice(0, 0), tmp_path / f"{log}.parquet")
