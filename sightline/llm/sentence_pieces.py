@@ -18,7 +18,7 @@ import functools
 import heapq
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ ENCODED_AT_ONCE = 1 << 22
 CUT_AT_ONCE = 1 << 19
 INDEXED_AT_ONCE = 1 << 17
 CACHED_WORDS = 300_000
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 250
 UNREACHED = -1
 
 
@@ -60,7 +60,8 @@ class PieceDecoder:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; the mark of the first word's start is no space."""
-        pieces = pa.ListArray.from_arrays(ids.offsets, self.output.take(ids.values))
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])  # a slice's values may start later
+        pieces = pa.ListArray.from_arrays(offsets, self.output.take(ids.flatten()))
         texts = pc.binary_join(pieces, pa.scalar(b"", pa.binary()))
         try:
             texts = texts.cast(pa.string())
@@ -322,13 +323,20 @@ def piece_decoder(path: str) -> PieceDecoder:
     return PieceDecoder(path)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, as their words and pieces take many times the room of their texts."""
+    for batch in batches:
+        for i in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(i, ROWS_AT_ONCE)
+
+
 def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``rest`` (the other input columns) and ``ids`` (array<int>) for every input row; a null or empty text has none."""
     rows = keyed(docs, id_column, text_column, keep_all=True).select("text", "rest")
 
     def encoded(batches):
         encoder = piece_encoder(model_path)
-        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
+        for batch in small_batches(batches):
             ids = encoder.encode(batch.column("text").to_pylist())
             offsets = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
             values = np.concatenate([np.array([], dtype="<i4"), *ids])
@@ -342,7 +350,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` (rest, ids) with the decoded ``text``."""
     def decoded(batches):
         decoder = piece_decoder(model_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("rest"), batch.column("ids"), decoder.decode(batch.column("ids"))], ["rest", "ids", "text"])
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -147,6 +148,17 @@ def test_piece_ids_and_round_trip(docs, none):
     assert sentence_pieces.encode_documents(none, path).count() == 0
 
 
+def test_pieces_are_decoded_a_few_rows_at_a_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [f"row {i} of a made-up table" for i in range(1000)]
+    ids = sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    batch = pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32()))], ["ids"])
+    parts = list(sentence_pieces.small_batches([batch]))
+    assert max(map(len, parts)) <= 250
+    decoder = sentence_pieces.piece_decoder(path)
+    assert [t for part in parts for t in decoder.decode(part.column("ids")).to_pylist()] == texts
+
+
 def test_top_k_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.integers(-3, 4, 40).astype(float).tolist()) for i in range(300)]  # few values, so many ties
